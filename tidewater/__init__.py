@@ -9,3 +9,22 @@ and output, and keyed upserts.  Every operator takes and returns a
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Serialize this package's functions by value when Spark ships them.
+
+    Pandas-backed operators run functions defined here on executors.  With
+    this registration, executors need only PySpark, not an installed copy of
+    this package.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
