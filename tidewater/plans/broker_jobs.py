@@ -193,3 +193,5 @@ SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) *
        CAST(row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, vc) AS INT) AS rnk, vc, cnt
 FROM k QUALIFY rnk <= 2
 """
+
+KAFKA_SINK_SQL = "SELECT line_id AS record_id, value FROM sensor_lines"

@@ -1,0 +1,190 @@
+"""Per-key state carried across micro-batches of a stream.
+
+Each operator groups a micro-batch by key and runs a small vectorized pandas
+step per key with ``applyInPandasWithState``: the key's rows of this batch
+are sorted by ``seq``, combined with the state left by earlier batches, and
+the new state is stored in Spark's checkpointed state store.  Results are
+the same however the stream is cut into batches and across restarts.
+
+Assumptions: within a key, ``seq`` does not go backwards between batches,
+except for a repeated delivery of an already processed reading; such a
+repeat (``seq`` at or below the key's last ``seq``) is dropped, and repeats
+within a batch are dropped by ``seq``.  A key's rows in one batch are handled
+by one task, so micro-batches are bounded with ``maxFilesPerTrigger`` or
+``maxOffsetsPerTrigger`` on the source.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+NO_TIMEOUT = GroupStateTimeout.NoTimeout
+
+
+def _int_or_none(v):
+    return None if v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NA else int(v)
+
+
+def _fresh_rows(pdfs: Iterator[pd.DataFrame], state: GroupState, last_seq_pos: int = 0
+                ) -> pd.DataFrame:
+    """This batch's rows of the key in ``seq`` order, repeats removed."""
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
+    if state.exists:
+        pdf = pdf[pdf["seq"] > state.get[last_seq_pos]]
+    return pdf.reset_index(drop=True)
+
+
+def _nullable_ints(s: pd.Series) -> pd.Series:
+    return pd.to_numeric(s, errors="coerce").astype("Int64")
+
+
+# --- rolling sums ---------------------------------------------------------------
+
+ROLLING_OUTPUT = "seq long, id string, ts long, vc_total long"
+ROLLING_STATE = "last_seq long, has_total boolean, total long, has_first_ts boolean, first_ts long"
+
+
+def _rolling_step(keep_first_ts: bool):
+    def step(key, pdfs, state: GroupState):
+        rows = _fresh_rows(pdfs, state)
+        if rows.empty:
+            return
+        vc = _nullable_ints(rows["vc"])
+        ts = _nullable_ints(rows["ts"])
+        if state.exists:
+            _, has_total, total, has_first, first_ts = state.get
+        else:
+            has_total, total = False, 0
+            has_first, first_ts = ts.iloc[0] is not pd.NA, _int_or_none(ts.iloc[0]) or 0
+        running = vc.fillna(0).astype("int64").cumsum() + int(total)
+        seen = vc.notna().cumsum().gt(0) | bool(has_total)
+        vc_total = running.astype("Int64").where(seen, pd.NA)
+        if keep_first_ts:
+            out_ts = pd.Series([first_ts if has_first else pd.NA] * len(rows), dtype="Int64")
+        else:
+            out_ts = ts
+        state.update((int(rows["seq"].iloc[-1]), bool(seen.iloc[-1]), int(running.iloc[-1]),
+                      bool(has_first), int(first_ts)))
+        yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "id": key[0],
+                            "ts": out_ts, "vc_total": vc_total})
+    return step
+
+
+def rolling_sum_stream(readings: DataFrame, keep_first_ts: bool) -> DataFrame:
+    """Streaming running sum of ``vc`` per ``id``, one row per reading.
+
+    ``keep_first_ts`` carries the key's first ``ts`` (otherwise each row's
+    own ``ts``).  Output ``seq, id, ts, vc_total`` in append mode.
+    """
+    return readings.select("seq", "id", "ts", "vc").groupBy("id").applyInPandasWithState(
+        _rolling_step(keep_first_ts), ROLLING_OUTPUT, ROLLING_STATE, "append", NO_TIMEOUT)
+
+
+# --- level alert ------------------------------------------------------------------
+
+ALERT_OUTPUT = "seq long, id string, vc int, prev_vc int"
+ALERT_STATE = "last_seq long, has_prev boolean, prev_vc int"
+
+
+def _alert_step(threshold: int):
+    def step(key, pdfs, state: GroupState):
+        rows = _fresh_rows(pdfs, state)
+        if rows.empty:
+            return
+        vc = _nullable_ints(rows["vc"])
+        prev = vc.shift(1).astype("Int64")
+        if state.exists and state.get[1]:
+            prev.iloc[0] = state.get[2]
+        else:
+            prev.iloc[0] = pd.NA
+        hit = ((vc > threshold) & (prev > threshold)).fillna(False).astype(bool)
+        last = vc.iloc[-1]
+        state.update((int(rows["seq"].iloc[-1]), last is not pd.NA,
+                      0 if last is pd.NA else int(last)))
+        out = pd.DataFrame({"seq": rows["seq"].astype("int64"), "id": key[0],
+                            "vc": vc.astype("Int32"), "prev_vc": prev.astype("Int32")})
+        yield out[hit.to_numpy()]
+    return step
+
+
+def level_alert_stream(readings: DataFrame, threshold: int = 10) -> DataFrame:
+    """Streaming alert: a level and the key's previous level both exceed ``threshold``."""
+    return readings.select("seq", "id", "vc").groupBy("id").applyInPandasWithState(
+        _alert_step(threshold), ALERT_OUTPUT, ALERT_STATE, "append", NO_TIMEOUT)
+
+
+# --- sliding count window -----------------------------------------------------------
+
+COUNT_OUTPUT = ("id string, rn long, cnt long, first_seq long, last_seq long, vc_sum long, "
+                "items array<struct<seq:long,ts:long,vc:int>>")
+COUNT_STATE = "last_seq long, rn long, tail string"
+
+
+def _count_step(size: int, slide: int):
+    def step(key, pdfs, state: GroupState):
+        rows = _fresh_rows(pdfs, state)
+        if rows.empty:
+            return
+        if state.exists:
+            _, rn0, tail_json = state.get
+            tail = json.loads(tail_json)
+        else:
+            rn0, tail = 0, []
+        items = tail + [
+            {"seq": int(s), "ts": _int_or_none(t), "vc": _int_or_none(v)}
+            for s, t, v in zip(rows["seq"], rows["ts"], rows["vc"])]
+        out = []
+        offset = len(tail)
+        for i in range(len(rows)):
+            rn = rn0 + i + 1
+            if rn % slide:
+                continue
+            end = offset + i + 1
+            win = items[max(0, end - size):end]
+            vcs = [x["vc"] for x in win if x["vc"] is not None]
+            out.append((key[0], rn, len(win), win[0]["seq"], win[-1]["seq"],
+                        sum(vcs) if vcs else None, win))
+        state.update((int(rows["seq"].iloc[-1]), rn0 + len(rows),
+                      json.dumps(items[-(size - 1):] if size > 1 else [])))
+        if out:
+            yield pd.DataFrame(out, columns=["id", "rn", "cnt", "first_seq", "last_seq",
+                                             "vc_sum", "items"]).astype(
+                {"rn": "int64", "cnt": "int64", "first_seq": "int64", "last_seq": "int64",
+                 "vc_sum": "Int64"})
+    return step
+
+
+def count_window_stream(readings: DataFrame, size: int = 5, slide: int = 2) -> DataFrame:
+    """Streaming sliding count window per ``id`` (every ``slide`` readings, last ``size``)."""
+    return readings.select("seq", "id", "ts", "vc").groupBy("id").applyInPandasWithState(
+        _count_step(size, slide), COUNT_OUTPUT, COUNT_STATE, "append", NO_TIMEOUT)
+
+
+# --- running word count ---------------------------------------------------------------
+
+WORD_OUTPUT = "line_id long, pos int, word string, cnt long"
+WORD_STATE = "cnt long"
+
+
+def _word_step(key, pdfs, state: GroupState):
+    rows = pd.concat(list(pdfs), ignore_index=True).sort_values(["line_id", "pos"],
+                                                                kind="stable")
+    base = state.get[0] if state.exists else 0
+    cnt = np.arange(1, len(rows) + 1, dtype="int64") + base
+    state.update((int(cnt[-1]),))
+    yield pd.DataFrame({"line_id": rows["line_id"].astype("int64").to_numpy(),
+                        "pos": rows["pos"].astype("int32").to_numpy(),
+                        "word": key[0], "cnt": cnt})
+
+
+def running_word_count_stream(tokens: DataFrame) -> DataFrame:
+    """Streaming running count per word, one row per token (line order kept)."""
+    return tokens.groupBy("word").applyInPandasWithState(
+        _word_step, WORD_OUTPUT, WORD_STATE, "append", NO_TIMEOUT)
