@@ -82,20 +82,26 @@ class Segmented:
         order = list(order)
         seg = segment if segment is not None else segment_by_width(order[0], width)
         df, kcols = with_key_surrogates(df, keys)
-        df = df.withColumn("_seg", seg)
         self.kcols = kcols
         self.part = kcols + ["_seg"]
         self.order = order
-        self.w = Window.partitionBy(*self.part).orderBy(*order)
-        self.w_run = self.w.rowsBetween(_UNB, _CUR)
         self.ws = Window.partitionBy(*kcols).orderBy("_seg")
+        payload = [c for c in df.columns if c not in kcols]
+        df = df.select(*kcols, F.coalesce(seg.cast("long"), F.lit(-(1 << 62))).alias("_seg"),
+                       *order, F.struct(*payload).alias("_row"))
         if dedupe:
-            same = None
-            for c in order:
-                eq = F.lag(F.col(c)).over(self.w).eqNullSafe(F.col(c))
-                same = eq if same is None else same & eq
+            # A repeated delivery is an identical row next to its original in
+            # segment order.  Comparing whole rows keeps the packed row intact
+            # through the shuffle, so the per-row branch and the
+            # segment-summary branch share one exchange and Spark runs it once.
+            w_row = Window.partitionBy(*self.part).orderBy(*order)
+            same = F.lag("_row").over(w_row).eqNullSafe(F.col("_row"))
             df = df.withColumn("_same", F.coalesce(same, F.lit(False))) \
-                   .filter(~F.col("_same")).drop("_same")
+                   .filter(~F.col("_same"))
+        df = df.select(*kcols, "_seg", *order,
+                       *[F.col(f"_row.{c}").alias(c) for c in payload if c not in order])
+        self.w = Window.partitionBy(*self.part).orderBy(*order)
+        self.w_run = self.w.rowsBetween(_UNB, _CUR)
         self.rows = df
 
     def order_struct(self) -> Column:
