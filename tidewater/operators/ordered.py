@@ -63,6 +63,22 @@ def with_key_surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return df, cols
 
 
+def width_for_rows(df: DataFrame, value: Column, target_rows: int = 2_000_000) -> int:
+    """A segment width for ``value`` that keeps any segment near ``target_rows``.
+
+    One statistics aggregate (count, min, max) gives the average density of
+    ``value``; a segment of the returned width holds at most about
+    ``target_rows`` rows even if a single key held every row.  Use it for
+    time-like order columns, whose density grows with the data.
+    """
+    stats = df.select(value.alias("v")).agg(F.count("v").alias("n"), F.min("v").alias("lo"),
+                                            F.max("v").alias("hi")).first()
+    if not stats or not stats["n"]:
+        return 1
+    span = int(stats["hi"]) - int(stats["lo"]) + 1
+    return max(1, (span * target_rows) // int(stats["n"]))
+
+
 def segment_by_width(order_col: str, width: int) -> Column:
     """Segments of ``width`` consecutive values of a numeric order column."""
     return F.floor(F.col(order_col) / F.lit(width))

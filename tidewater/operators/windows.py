@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.count_windows import items_vc_sum, reading_item
-from tidewater.operators.ordered import keyed_scan, running_max_before
+from tidewater.operators.ordered import keyed_scan, running_max_before, width_for_rows
 from tidewater.operators.readings import distinct_readings
 
 
@@ -80,7 +80,7 @@ def value_counts(readings: DataFrame, time: Column, size: str, slide: str | None
 
 
 def sessions(readings: DataFrame, gap_seconds: int = 5, keys: Sequence[str] = ("id",),
-             segment_seconds: int = 60) -> DataFrame:
+             segment_seconds: int | None = None) -> DataFrame:
     """Per key, gap-based sessions of event time ``ts`` (epoch seconds).
 
     Readings ordered by ``ts`` belong to one session while each next ``ts`` is
@@ -88,10 +88,14 @@ def sessions(readings: DataFrame, gap_seconds: int = 5, keys: Sequence[str] = ("
     session_start, session_end`` (last ts plus the gap), ``cnt`` and
     ``vc_sum``.  A session's start is the running maximum of the session
     start times seen so far, so sessions are labelled by the two-level
-    ordered scan (segments of ``segment_seconds``) and then summed with a
-    partial aggregate; no key is ever gathered in one task.
+    ordered scan and then summed with a partial aggregate; no key is ever
+    gathered in one task.  Segments are ``segment_seconds`` of event time;
+    by default the width is derived from the data's density
+    (:func:`tidewater.operators.ordered.width_for_rows`), down to one second.
     """
     base = readings.filter(F.col("ts").isNotNull())
+    if segment_seconds is None:
+        segment_seconds = width_for_rows(base, F.col("ts"))
     seg = F.floor(F.col("ts") / F.lit(segment_seconds))
     prev = keyed_scan(base, keys, order=["ts", "seq"], prevs=["ts"], segment=seg)
     starts = prev.withColumn(

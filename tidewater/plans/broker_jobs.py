@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.operators import lateness, ranking
 from tidewater.operators.ingest import parse_reading_lines
+from tidewater.operators.ordered import width_for_rows
 from tidewater.operators.records import drop_retried, live_records, record_values
 from tidewater.session import new_run_dir
 from tidewater.sinks import kafka as kafka_sink
@@ -136,15 +137,18 @@ RECORD_ORDER = ("timestamp", "partition", "offset")
 
 
 def records_top_n(records: DataFrame, topic: str = TOPIC, n: int = 2, size: int = 10,
-                  slide: int = 5, delay: int = 3, segment_micros: int = 60_000_000) -> DataFrame:
+                  slide: int = 5, delay: int = 3, segment_micros: int | None = None) -> DataFrame:
     """Top ``n`` levels per sliding window of parsed records, late rows dropped.
 
     The watermark before a reading is the largest ``ts`` among readings
     earlier in arrival order, minus ``delay``.  Arrival order is cut into
-    segments of ``segment_micros`` of producer time for the running maximum.
+    segments of ``segment_micros`` of producer time for the running maximum;
+    by default the width follows the records' density.
     """
     parsed = parsed_sends(records, topic).filter(F.col("reason").isNull())
     readings = parsed.select(*RECORD_ORDER, "id", "ts", "vc").filter(F.col("vc").isNotNull())
+    if segment_micros is None:
+        segment_micros = width_for_rows(readings, F.unix_micros("timestamp"))
     seg = F.floor(F.unix_micros("timestamp") / F.lit(segment_micros))
     kept = lateness.kept_in_windows(readings, delay, size, slide, order=RECORD_ORDER,
                                     segment=seg, dedupe=False)
