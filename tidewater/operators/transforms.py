@@ -27,6 +27,9 @@ def conditional_expand(readings: DataFrame, first_id: str = "s1",
     Other ids, null included, give no rows.  Output ``seq, pos, value``.
     """
     idc = F.col("id")
+    # The filter reaches the parquet scan and drops other sensors before any
+    # later shuffle; the expansion below then emits one or two rows per reading.
+    readings = readings.filter(idc.isin(first_id, second_id))
     out = (F.when(idc == first_id, F.array(F.col("vc").cast("string")))
             .when(idc == second_id, F.array(F.col("ts").cast("string"),
                                             F.col("vc").cast("string"))))

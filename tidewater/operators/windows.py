@@ -60,12 +60,16 @@ def window_contents(readings: DataFrame, time: Column, size: str, slide: str | N
     The contents are the result, so each window's rows meet in one place;
     windows of seconds keep that bounded.  Use :func:`window_reduce` when
     only totals are needed.
+
+    A redelivered reading is an identical row with the same time, so it
+    falls in the same window as its original; ``array_distinct`` drops it
+    there, without a separate de-duplication shuffle.
     """
-    w = _windowed(readings, keys, time, size, slide)
+    col = F.col(time) if isinstance(time, str) else time
+    w = readings.withColumn("_w", time_window(col, size, slide)).filter(F.col("_w").isNotNull())
     return w.groupBy(*keys, "_w").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sort_array(F.collect_list(reading_item())).alias("items"),
-    ).select(*keys, *_bounds(), "cnt", "items")
+        F.sort_array(F.array_distinct(F.collect_list(reading_item()))).alias("items"),
+    ).select(*keys, *_bounds(), F.size("items").cast("bigint").alias("cnt"), "items")
 
 
 def value_counts(readings: DataFrame, time: Column, size: str, slide: str | None = None,
@@ -74,7 +78,8 @@ def value_counts(readings: DataFrame, time: Column, size: str, slide: str | None
 
     Readings with a null time or value are left out.
     """
-    w = _windowed(readings.filter(F.col(value).isNotNull()), [], time, size, slide)
+    w = _windowed(readings.filter(F.col(value).isNotNull() & time.isNotNull()), [], time, size,
+                  slide)
     return w.groupBy("_w", value).agg(F.count(F.lit(1)).alias("cnt")) \
         .select(*_bounds(), value, "cnt")
 

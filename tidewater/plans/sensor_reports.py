@@ -39,7 +39,10 @@ def project_id(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conditional_expand(spark: SparkSession, base: str) -> DataFrame:
-    return _conditional_expand(distinct_readings(readings(spark, base).select(*READING_COLUMNS)))
+    # Copies are identical rows, so selecting the two sensors before
+    # collapsing copies gives the same rows and shuffles only those sensors.
+    wanted = readings(spark, base).select(*READING_COLUMNS).filter(F.col("id").isin("s1", "s2"))
+    return _conditional_expand(distinct_readings(wanted))
 
 
 def rolling_sum_first_ts(spark: SparkSession, base: str) -> DataFrame:
