@@ -15,7 +15,7 @@ JUMP = "jump"
 
 def level_alerts(readings: DataFrame, rule: str = BOTH_ABOVE, threshold: int = 10,
                  keys: Sequence[str] = ("id",),
-                 width: int = DEFAULT_SEGMENT_WIDTH) -> DataFrame:
+                 width: int | None = DEFAULT_SEGMENT_WIDTH) -> DataFrame:
     """Readings that alert against the previous reading of their key.
 
     ``both_above``: the level and the previous level both exceed

@@ -6,7 +6,7 @@ whole key in one task, and one sensor can hold a third of all rows.  Every
 operator here therefore runs in two levels:
 
 1. Rows are cut into *segments*: contiguous ranges of the order (by default
-   ``floor(seq / width)``).  A window partitioned by ``(key, segment)`` gives
+   ``floor(seq / width)``, with the width derived from the data).  A window partitioned by ``(key, segment)`` gives
    each row its value *within* the segment, and one aggregate per
    ``(key, segment)`` summarises the segment.
 2. The summaries -- one row per key and segment, far fewer than the rows --
@@ -31,10 +31,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Default segment width in units of the order column: about four million
-# arrival numbers per segment keeps a hot key's segment a few hundred MB while
-# the table of segment summaries stays small.
-DEFAULT_SEGMENT_WIDTH = 1 << 22
+# Segment widths are chosen from the data (see width_for_rows) unless given:
+# between fifty thousand and two million rows per segment.
+DEFAULT_SEGMENT_WIDTH = None
+MIN_SEGMENT_ROWS = 50_000
+MAX_SEGMENT_ROWS = 2_000_000
 
 _UNB = Window.unboundedPreceding
 _CUR = Window.currentRow
@@ -63,20 +64,26 @@ def with_key_surrogates(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame,
     return df, cols
 
 
-def width_for_rows(df: DataFrame, value: Column, target_rows: int = 2_000_000) -> int:
+def width_for_rows(df: DataFrame, value: Column, target_rows: int | None = None) -> int:
     """A segment width for ``value`` that keeps any segment near ``target_rows``.
 
     One statistics aggregate (count, min, max) gives the average density of
     ``value``; a segment of the returned width holds at most about
-    ``target_rows`` rows even if a single key held every row.  Use it for
-    time-like order columns, whose density grows with the data.
+    ``target_rows`` rows even if a single key held every row.  Without a
+    target, segments aim at a quarter of the rows per task slot, between
+    fifty thousand and two million rows, so that small tables still spread
+    over every core and large ones keep each segment's sort in memory.
     """
     stats = df.select(value.alias("v")).agg(F.count("v").alias("n"), F.min("v").alias("lo"),
                                             F.max("v").alias("hi")).first()
     if not stats or not stats["n"]:
         return 1
+    n = int(stats["n"])
+    if target_rows is None:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        target_rows = min(MAX_SEGMENT_ROWS, max(MIN_SEGMENT_ROWS, n // (4 * slots)))
     span = int(stats["hi"]) - int(stats["lo"]) + 1
-    return max(1, (span * target_rows) // int(stats["n"]))
+    return max(1, (span * target_rows) // n)
 
 
 def segment_by_width(order_col: str, width: int) -> Column:
@@ -94,8 +101,10 @@ class Segmented:
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  segment: Column | None = None, dedupe: bool = True,
-                 width: int = DEFAULT_SEGMENT_WIDTH):
+                 width: int | None = DEFAULT_SEGMENT_WIDTH):
         order = list(order)
+        if segment is None and width is None:
+            width = width_for_rows(df, F.col(order[0]))
         seg = segment if segment is not None else segment_by_width(order[0], width)
         df, kcols = with_key_surrogates(df, keys)
         self.kcols = kcols
@@ -140,7 +149,7 @@ def _null_aware_add(a: Column, b: Column) -> Column:
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",),
                sums: Sequence[str] = (), firsts: Sequence[str] = (),
                prevs: Sequence[str] = (), segment: Column | None = None,
-               width: int = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True) -> DataFrame:
+               width: int | None = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True) -> DataFrame:
     """Per key, in ``order``, add running columns to every row.
 
     * ``rn``: the row's 1-based position within its key.
@@ -189,7 +198,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq"
 
 def keyed_last_rows(df: DataFrame, keys: Sequence[str], item: Column, size: int,
                     order: Sequence[str] = ("seq",), every: int = 1,
-                    segment: Column | None = None, width: int = DEFAULT_SEGMENT_WIDTH,
+                    segment: Column | None = None, width: int | None = DEFAULT_SEGMENT_WIDTH,
                     dedupe: bool = True) -> DataFrame:
     """Per key, at every ``every``-th row, the last ``size`` rows as an array.
 
@@ -233,7 +242,7 @@ def keyed_last_rows(df: DataFrame, keys: Sequence[str], item: Column, size: int,
 
 def running_max_before(df: DataFrame, value: str, order: Sequence[str] = ("seq",),
                        keys: Sequence[str] = (), segment: Column | None = None,
-                       width: int = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True,
+                       width: int | None = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True,
                        out: str | None = None) -> DataFrame:
     """Add the largest ``value`` among strictly earlier rows (null for none).
 

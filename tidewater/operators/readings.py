@@ -22,3 +22,12 @@ def event_time(ts: str | Column = "ts") -> Column:
     """Event time from epoch seconds, as a Spark timestamp."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_seconds(col)
+
+
+def stamp_arrival(df: DataFrame, column: str = "arrival_time") -> DataFrame:
+    """Add the processing time at which each row entered the job.
+
+    On a stream this is the micro-batch's timestamp, the clock that
+    processing-time windows use; on a table every row gets the query's time.
+    """
+    return df.withColumn(column, F.current_timestamp())

@@ -18,7 +18,7 @@ from tidewater.operators.ordered import DEFAULT_SEGMENT_WIDTH, keyed_scan
 
 
 def rolling_sum_first_ts(readings: DataFrame, keys: Sequence[str] = ("id",),
-                         width: int = DEFAULT_SEGMENT_WIDTH) -> DataFrame:
+                         width: int | None = DEFAULT_SEGMENT_WIDTH) -> DataFrame:
     """Running sum of ``vc`` per key, carrying the key's first ``ts``.
 
     Output ``seq, <keys>, ts, vc_total``: ``ts`` is the ts of the key's
@@ -30,7 +30,7 @@ def rolling_sum_first_ts(readings: DataFrame, keys: Sequence[str] = ("id",),
 
 
 def rolling_sum_last_ts(readings: DataFrame, keys: Sequence[str] = ("id",),
-                        width: int = DEFAULT_SEGMENT_WIDTH) -> DataFrame:
+                        width: int | None = DEFAULT_SEGMENT_WIDTH) -> DataFrame:
     """Running sum of ``vc`` per key, keeping each reading's own ``ts``."""
     scanned = keyed_scan(readings, keys, sums=["vc"], width=width)
     return scanned.select("seq", *keys, "ts", F.col("vc_run").alias("vc_total"))
@@ -57,7 +57,7 @@ def rolling_sum_last_ts_final(readings: DataFrame, keys: Sequence[str] = ("id",)
 
 
 def running_count(tokens: DataFrame, keys: Sequence[str], order: Sequence[str],
-                  width: int = DEFAULT_SEGMENT_WIDTH, out: str = "cnt") -> DataFrame:
+                  width: int | None = DEFAULT_SEGMENT_WIDTH, out: str = "cnt") -> DataFrame:
     """Number of rows of the same key at or before each row, in ``order``.
 
     Every row counts (no de-duplication): this is the running word count.

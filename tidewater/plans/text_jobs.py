@@ -34,8 +34,8 @@ def word_count_running(spark: SparkSession, base: str) -> DataFrame:
     Frequent words are split into segments of line ids (two-level scan), so
     the commonest word never lands whole in one task.
     """
-    return rolling.running_count(tokens(spark, base), ["word"], ["line_id", "pos"],
-                                 width=1 << 16).select("line_id", "pos", "word", "cnt")
+    return rolling.running_count(tokens(spark, base), ["word"], ["line_id", "pos"]) \
+        .select("line_id", "pos", "word", "cnt")
 
 
 # DuckDB: Java-style split at single spaces.  string_split keeps every empty
