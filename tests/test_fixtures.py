@@ -203,3 +203,24 @@ def test_reading_fields_reason_is_set_only_for_bad_lines(spark):
     df = spark.createDataFrame([("s1,1,2",), ("s1,x,2",)], "value string")
     out = [r.f.reason for r in df.select(reading_fields(F.col("value")).alias("f")).collect()]
     assert out[0] is None and out[1]
+
+
+def test_arrival_lag_profile_against_exact_values(spark):
+    import numpy as np
+
+    from tests.helpers import data_dir
+    from tidewater.plans.sensor_reports import arrival_lag_profile
+    base = data_dir("odd")
+    got = {r.id: r for r in arrival_lag_profile(spark, base).collect()}
+    raw = spark.read.parquet(f"{base}/sensor_readings.parquet").dropDuplicates(["seq"]) \
+        .select("id", "ts", (F.unix_micros("arrival_time") / 1e6).alias("at")).toPandas()
+    for key, grp in raw.groupby(raw["id"].fillna("<no id>"), dropna=False):
+        k = None if key == "<no id>" else key
+        lag = (grp["at"] - grp["ts"]).dropna().to_numpy()
+        row = got[k]
+        assert row.readings == len(grp) and row.timed == len(lag)
+        if len(lag):
+            assert abs(row.lag_max - lag.max()) < 1e-6
+            assert abs(row.within_bound_share - float((lag <= 3).mean())) < 1e-9
+            lo, hi = np.quantile(lag, [0.49, 0.51]) if len(lag) > 50 else (lag.min(), lag.max())
+            assert lo - 1e-6 <= row.lag_p50 <= hi + 1e-6

@@ -301,3 +301,26 @@ GROUP BY id, ws
 
 EVENT_TIME_CONTENTS_SQL = _event_time_contents_sql(DISORDER_SECONDS)
 MONOTONIC_EVENT_TIME_CONTENTS_SQL = _event_time_contents_sql(0)
+
+
+def arrival_lag_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How late readings arrive, per sensor: the input for choosing a watermark.
+
+    Lag is ``arrival_time - ts`` in seconds (negative when a reading is ahead
+    of the clock).  Per id: readings, readings with a time, the share at most
+    ``DISORDER_SECONDS`` behind, approximate median / 99th percentile and the
+    maximum lag.  Quantiles use ``percentile_approx``, whose sketches merge
+    map-side, so a sensor with a third of all rows costs no more than others.
+    """
+    r = distinct_readings(readings(spark, base).select("seq", "id", "ts", "arrival_time"))
+    lag = (F.unix_micros("arrival_time") / F.lit(1_000_000)) - F.col("ts")
+    timed = r.withColumn("lag", lag)
+    return timed.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("lag").alias("timed"),
+        (F.sum(F.when(F.col("lag") <= DISORDER_SECONDS, 1).otherwise(0))
+         / F.count("lag")).alias("within_bound_share"),
+        F.percentile_approx("lag", 0.5, 10000).alias("lag_p50"),
+        F.percentile_approx("lag", 0.99, 10000).alias("lag_p99"),
+        F.max("lag").alias("lag_max"),
+    )
