@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Records per micro-batch unless a job says otherwise.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
 
 def kafka_stream(spark: SparkSession, servers: str, topics: str,
                  starting_offsets: str = "latest", group_id: str | None = None,
-                 max_offsets_per_trigger: int | None = None,
+                 max_offsets_per_trigger: int | None = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
                  options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to ``topics`` (comma separated) as a stream.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import DEFAULT_MAX_FILES_PER_TRIGGER
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files at ``path`` with ``file_name``, ``line_no``, ``value``.
@@ -27,7 +29,8 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
 
 def stream_text_lines(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER
+                      ) -> DataFrame:
     """New text files under ``path`` as a stream of numbered lines."""
     reader = spark.readStream
     if max_files_per_trigger:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Files per micro-batch unless a job says otherwise: a backlog is worked off
+# in bounded batches, so keyed state never sees a whole backlog at once.
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` stored as ``<base>/<name>.parquet``."""
@@ -31,7 +35,7 @@ def single_file_glob(path: str) -> str:
 
 def stream_files(spark: SparkSession, path: str, schema: StructType,
                  fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream the files at ``path`` (a folder or a glob) with a fixed schema.
 
     ``max_files_per_trigger`` bounds each micro-batch, which bounds the rows
@@ -44,7 +48,7 @@ def stream_files(spark: SparkSession, path: str, schema: StructType,
 
 
 def stream_table(spark: SparkSession, base: str, name: str, schema: StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Stream table ``name`` from ``base`` as a file source."""
     return stream_files(spark, single_file_glob(table_path(base, name)), schema,
                         "parquet", max_files_per_trigger)
