@@ -224,3 +224,16 @@ def test_arrival_lag_profile_against_exact_values(spark):
             assert abs(row.within_bound_share - float((lag <= 3).mean())) < 1e-9
             lo, hi = np.quantile(lag, [0.49, 0.51]) if len(lag) > 50 else (lag.min(), lag.max())
             assert lo - 1e-6 <= row.lag_p50 <= hi + 1e-6
+
+
+def test_parse_increment_expression_matches_task_mapping(spark):
+    from tidewater.plans.ingest_jobs import increment_lines
+    # Made-up lines: valid, signed, padded, out of range, foreign digits, empty, null.
+    values = ["7", "+7", "-0", "0007", " 7", "7 ", "2147483647", "-2147483648", "2147483648",
+              "١", "", None, "1e3", "0x10"]
+    df = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+    by_expr = {r.seq: r.plus_one for r in transforms.parse_increment(df).collect()}
+    by_task = {r.seq: r.plus_one for r in increment_lines(df).collect()}
+    assert by_expr == by_task
+    assert by_expr[0] == 8 and by_expr[2] == 1 and by_expr[6] == 2147483648
+    assert by_expr[4] is None and by_expr[8] is None and by_expr[9] is None
