@@ -138,3 +138,51 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     rejects = read_batches(spark, f"{run}/rejects")
     assert readings.count() + rejects.count() == lines.count()
     assert readings.select("seq").distinct().count() == readings.count()
+
+
+@pytest.mark.parametrize("name", ["first", "last", "alert"])
+def test_carried_scans_equal_table(spark, tmp_path, readings_parts, name):
+    from tidewater.streaming import carried_scans
+    table, paths = readings_parts
+    scan, want = {
+        "first": (carried_scans.rolling_sum_scan(True),
+                  rolling.rolling_sum_first_ts(table.select("seq", "id", "ts", "vc"))),
+        "last": (carried_scans.rolling_sum_scan(False),
+                 rolling.rolling_sum_last_ts(table.select("seq", "id", "ts", "vc"))),
+        "alert": (carried_scans.level_alert_scan(),
+                  alerts.level_alerts(table.select("seq", "id", "ts", "vc"))),
+    }[name]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = str(tmp_path / "run")
+    for i, p in enumerate(paths):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), landing / f"{i:03d}-{f}")
+        if i in (1, len(paths) - 1):
+            finish(carried_scans.continue_scan(
+                stream_files(spark, str(landing), READINGS_WITH_POS, max_files_per_trigger=1),
+                run, scan, ["id"]))
+    got = read_batches(spark, f"{run}/out")
+    assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
+
+
+def test_carried_word_count_equals_table(spark, tmp_path):
+    from tidewater.streaming import carried_scans
+    lines = read_table(spark, data_dir("odd"), "text_lines")
+    paths = _split(spark, lines, str(tmp_path / "parts"), ["line_id"])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = str(tmp_path / "run")
+    for i, p in enumerate(paths):
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), landing / f"{i:03d}-{f}")
+        if i in (1, len(paths) - 1):
+            finish(carried_scans.continue_scan(
+                tokenize(stream_files(spark, str(landing), schemas.TEXT_LINES,
+                                      max_files_per_trigger=1)),
+                run, carried_scans.word_count_scan(), ["word"], "line_id", drop_repeats=False))
+    got = read_batches(spark, f"{run}/out")
+    want = rolling.running_count(tokenize(lines), ["word"], ["line_id", "pos"])
+    assert_same_rows(spark_rows(got, want.columns), spark_rows(want))

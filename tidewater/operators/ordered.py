@@ -149,7 +149,8 @@ def _null_aware_add(a: Column, b: Column) -> Column:
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",),
                sums: Sequence[str] = (), firsts: Sequence[str] = (),
                prevs: Sequence[str] = (), segment: Column | None = None,
-               width: int | None = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True) -> DataFrame:
+               width: int | None = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True,
+               initial: DataFrame | None = None) -> DataFrame:
     """Per key, in ``order``, add running columns to every row.
 
     * ``rn``: the row's 1-based position within its key.
@@ -159,7 +160,60 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq"
     * ``<c>_first`` for ``c`` in ``firsts``: ``c`` of the key's first row.
     * ``<c>_prev`` for ``c`` in ``prevs``: ``c`` of the previous row of the
       key, null for its first row.
+
+    ``initial`` (optional) is the state left by earlier rows, one row per key
+    in the form :func:`keyed_scan_state` returns; the scan then continues
+    from it, as a stream does from one micro-batch to the next.
+    """
+    return _keyed_scan(df, keys, order, sums, firsts, prevs, segment, width, dedupe,
+                       initial)[0]
+
+
+def keyed_scan_state(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq",),
+                     sums: Sequence[str] = (), firsts: Sequence[str] = (),
+                     prevs: Sequence[str] = (), segment: Column | None = None,
+                     width: int | None = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True,
+                     initial: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`keyed_scan`, plus the state after the last row of every key.
+
+    The state has one row per key: the keys, ``rn``, ``<c>_run`` for sums,
+    ``<c>_first`` for firsts, ``<c>_last`` for prevs and ``last_<order[0]>``.
+    Keys of ``initial`` without rows here keep their state.
     """
+    rows, carry, kcols = _keyed_scan(df, keys, order, sums, firsts, prevs, segment, width,
+                                     dedupe, initial)
+    last = carry.filter(F.col("_is_last"))
+    state = last.select(
+        *[F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}")).alias(k)
+          for i, k in enumerate(keys)],
+        (F.col("_orn") + F.col("_scnt")).alias("rn"),
+        *[_null_aware_add(F.col(f"_os_{c}"), F.col(f"_ss_{c}")).alias(f"{c}_run") for c in sums],
+        *[F.col(f"_of_{c}").alias(f"{c}_first") for c in firsts],
+        *[F.col(f"_sl_{c}").alias(f"{c}_last") for c in prevs],
+        F.col(f"_slast.{order[0]}").alias(f"last_{order[0]}"),
+    )
+    if initial is not None:
+        untouched = initial.join(
+            state.select(*keys), on=[initial[k].eqNullSafe(state[k]) for k in keys],
+            how="left_anti")
+        state = state.unionByName(untouched.select(*state.columns))
+    return rows, state
+
+
+def _initial_columns(df: DataFrame, keys: Sequence[str], sums, firsts, prevs,
+                     initial: DataFrame | None, kcols: list[str]) -> DataFrame | None:
+    """Carried-in state as ``_i_*`` columns keyed by the key stand-ins."""
+    if initial is None:
+        return None
+    init, _ = with_key_surrogates(initial, keys)
+    return init.select(
+        *kcols, F.lit(True).alias("_i_has"), F.col("rn").cast("long").alias("_i_rn"),
+        *[F.col(f"{c}_run").alias(f"_i_s_{c}") for c in sums],
+        *[F.col(f"{c}_first").alias(f"_i_f_{c}") for c in firsts],
+        *[F.col(f"{c}_last").alias(f"_i_p_{c}") for c in prevs])
+
+
+def _keyed_scan(df, keys, order, sums, firsts, prevs, segment, width, dedupe, initial):
     s = Segmented(df, keys, order, segment, dedupe, width)
     w, w_run = s.w, s.w_run
     ostruct = s.order_struct()
@@ -174,17 +228,38 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq"
         *[F.sum(F.col(c).cast("bigint")).alias(f"_ss_{c}") for c in sums],
         *[F.min_by(F.col(c), ostruct).alias(f"_sf_{c}") for c in firsts],
         *[F.max_by(F.col(c), ostruct).alias(f"_sl_{c}") for c in prevs],
+        F.max(ostruct).alias("_slast"),
     )
+    init = _initial_columns(df, keys, sums, firsts, prevs, initial, s.kcols)
+    if init is not None:
+        seg = seg.join(init, on=s.kcols, how="left")
+        has_init = F.coalesce(F.col("_i_has"), F.lit(False))
+    else:
+        has_init = F.lit(False)
     before = s.ws.rowsBetween(_UNB, -1)
+    first_seg = F.row_number().over(s.ws) == 1
+
+    def init_col(name: str) -> Column:
+        return F.col(name) if init is not None else F.lit(None)
+
     carry = seg.select(
-        *s.part,
-        F.coalesce(F.sum("_scnt").over(before), F.lit(0)).alias("_orn"),
-        *[F.sum(f"_ss_{c}").over(before).alias(f"_os_{c}") for c in sums],
-        *[F.first(f"_sf_{c}").over(s.ws.rowsBetween(_UNB, _CUR)).alias(f"_of_{c}")
+        *s.part, "_scnt", "_slast",
+        *[f"_ss_{c}" for c in sums], *[f"_sl_{c}" for c in prevs],
+        (F.coalesce(init_col("_i_rn"), F.lit(0))
+         + F.coalesce(F.sum("_scnt").over(before), F.lit(0))).alias("_orn"),
+        *[_null_aware_add(init_col(f"_i_s_{c}"), F.sum(f"_ss_{c}").over(before))
+          .alias(f"_os_{c}") for c in sums],
+        *[F.when(has_init, init_col(f"_i_f_{c}"))
+          .otherwise(F.first(f"_sf_{c}").over(s.ws.rowsBetween(_UNB, _CUR))).alias(f"_of_{c}")
           for c in firsts],
-        *[F.lag(f"_sl_{c}").over(s.ws).alias(f"_op_{c}") for c in prevs],
+        *[F.when(first_seg, init_col(f"_i_p_{c}")).otherwise(F.lag(f"_sl_{c}").over(s.ws))
+          .alias(f"_op_{c}") for c in prevs],
+        F.lead("_seg").over(s.ws).isNull().alias("_is_last"),
     )
-    out = s.join_carry(local, carry).select(
+    joined = s.join_carry(local, carry.select(
+        *s.part, "_orn", *[f"_os_{c}" for c in sums], *[f"_of_{c}" for c in firsts],
+        *[f"_op_{c}" for c in prevs]))
+    out = joined.select(
         "*",
         (F.col("_orn") + F.col("_lrn")).alias("rn"),
         *[_null_aware_add(F.col(f"_os_{c}"), F.col(f"_ls_{c}")).alias(f"{c}_run")
@@ -193,7 +268,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("seq"
         *[F.when(F.col("_lrn") == 1, F.col(f"_op_{c}")).otherwise(F.col(f"_lp_{c}"))
           .alias(f"{c}_prev") for c in prevs],
     )
-    return s.drop_internal(out)
+    return s.drop_internal(out), carry, s.kcols
 
 
 def keyed_last_rows(df: DataFrame, keys: Sequence[str], item: Column, size: int,

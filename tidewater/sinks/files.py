@@ -77,3 +77,10 @@ def finish(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise err
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -1,4 +1,4 @@
-"""Per-key state carried across micro-batches of a stream.
+"""Per-key state carried across micro-batches of a stream, in pandas.
 
 Each operator groups a micro-batch by key and runs a small vectorized pandas
 step per key with ``applyInPandasWithState``: the key's rows of this batch
@@ -6,6 +6,10 @@ are sorted by ``seq``, combined with the state left by earlier batches, and
 the new state is stored in Spark's checkpointed state store.  Results are
 the same however the stream is cut into batches and across restarts.
 
+These suit streams whose per-key volume in one micro-batch is bounded; for
+keys that can hold a large share of a batch, the segmented forms in
+:mod:`tidewater.streaming.carried_scans` spread one key over many tasks.
+
 Assumptions: within a key, ``seq`` does not go backwards between batches,
 except for a repeated delivery of an already processed reading; such a
 repeat (``seq`` at or below the key's last ``seq``) is dropped, and repeats
