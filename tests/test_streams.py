@@ -140,11 +140,13 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     assert readings.select("seq").distinct().count() == readings.count()
 
 
-@pytest.mark.parametrize("name", ["first", "last", "alert"])
+@pytest.mark.parametrize("name", ["first", "last", "alert", "count"])
 def test_carried_scans_equal_table(spark, tmp_path, readings_parts, name):
     from tidewater.streaming import carried_scans
     table, paths = readings_parts
     scan, want = {
+        "count": (carried_scans.count_window_scan(5, 2),
+                  count_windows.count_window(table.select("seq", "id", "ts", "vc"))),
         "first": (carried_scans.rolling_sum_scan(True),
                   rolling.rolling_sum_first_ts(table.select("seq", "id", "ts", "vc"))),
         "last": (carried_scans.rolling_sum_scan(False),

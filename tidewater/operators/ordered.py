@@ -271,10 +271,14 @@ def _keyed_scan(df, keys, order, sums, firsts, prevs, segment, width, dedupe, in
     return s.drop_internal(out), carry, s.kcols
 
 
+def _last_n(arr: Column, n: int) -> Column:
+    return F.slice(arr, F.greatest(F.size(arr) - n + 1, F.lit(1)), n)
+
+
 def keyed_last_rows(df: DataFrame, keys: Sequence[str], item: Column, size: int,
                     order: Sequence[str] = ("seq",), every: int = 1,
                     segment: Column | None = None, width: int | None = DEFAULT_SEGMENT_WIDTH,
-                    dedupe: bool = True) -> DataFrame:
+                    dedupe: bool = True, initial: DataFrame | None = None) -> DataFrame:
     """Per key, at every ``every``-th row, the last ``size`` rows as an array.
 
     Adds ``rn`` (position within the key) and ``items``, the ``item`` values
@@ -282,7 +286,39 @@ def keyed_last_rows(df: DataFrame, keys: Sequence[str], item: Column, size: int,
     is not a multiple of ``every`` are dropped.  A row's window may reach into
     earlier segments; each segment passes on its last ``size - 1`` items, and
     ``size - 1`` earlier segments always suffice because none is empty.
+    ``initial`` continues from the state of :func:`keyed_last_rows_state`.
     """
+    return _keyed_last_rows(df, keys, item, size, order, every, segment, width, dedupe,
+                            initial)[0]
+
+
+def keyed_last_rows_state(df: DataFrame, keys: Sequence[str], item: Column, size: int,
+                          order: Sequence[str] = ("seq",), every: int = 1,
+                          segment: Column | None = None,
+                          width: int | None = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True,
+                          initial: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`keyed_last_rows`, plus each key's state: ``rn``, ``tail`` (its
+    last ``size - 1`` items) and ``last_<order[0]>``."""
+    rows, carry = _keyed_last_rows(df, keys, item, size, order, every, segment, width,
+                                   dedupe, initial)
+    tail = max(size - 1, 0)
+    state = carry.filter(F.col("_is_last")).select(
+        *[F.when(F.col(f"_kn{i}"), F.lit(None)).otherwise(F.col(f"_kv{i}")).alias(k)
+          for i, k in enumerate(keys)],
+        (F.col("_orn") + F.col("_scnt")).alias("rn"),
+        _last_n(F.concat(F.coalesce(F.col("_carry"), F.array()), F.col("_slast")), tail)
+        .alias("tail"),
+        F.col(f"_slastord.{order[0]}").alias(f"last_{order[0]}"),
+    )
+    if initial is not None:
+        untouched = initial.join(
+            state.select(*keys), on=[initial[k].eqNullSafe(state[k]) for k in keys],
+            how="left_anti")
+        state = state.unionByName(untouched.select(*state.columns))
+    return rows, state
+
+
+def _keyed_last_rows(df, keys, item, size, order, every, segment, width, dedupe, initial):
     s = Segmented(df, keys, order, segment, dedupe, width)
     w = s.w
     tail = max(size - 1, 0)
@@ -295,24 +331,34 @@ def keyed_last_rows(df: DataFrame, keys: Sequence[str], item: Column, size: int,
     seg = local.groupBy(*s.part).agg(
         F.count(F.lit(1)).alias("_scnt"),
         F.max_by(F.col("_lwin"), ostruct).alias("_slast"),
+        F.max(ostruct).alias("_slastord"),
     )
+    if initial is not None:
+        init, _ = with_key_surrogates(initial, keys)
+        seg = seg.join(init.select(*s.kcols, F.col("rn").cast("long").alias("_i_rn"),
+                                   F.col("tail").alias("_i_tail")), on=s.kcols, how="left")
+        i_rn, i_tail = F.col("_i_rn"), F.coalesce(F.col("_i_tail"), F.array())
+    else:
+        i_rn, i_tail = F.lit(None), F.array()
     before = s.ws.rowsBetween(_UNB, -1)
-    recent = F.flatten(F.collect_list(
-        F.slice(F.col("_slast"), F.greatest(F.size("_slast") - tail + 1, F.lit(1)), tail)
-    ).over(s.ws.rowsBetween(-tail, -1))) if tail else F.array()
+    recent = F.flatten(F.collect_list(_last_n(F.col("_slast"), tail))
+                       .over(s.ws.rowsBetween(-tail, -1))) if tail else F.array()
     carry = seg.select(
-        *s.part,
-        F.coalesce(F.sum("_scnt").over(before), F.lit(0)).alias("_orn"),
-        recent.alias("_carry"),
+        *s.part, "_scnt", "_slast", "_slastord",
+        (F.coalesce(i_rn, F.lit(0))
+         + F.coalesce(F.sum("_scnt").over(before), F.lit(0))).alias("_orn"),
+        _last_n(F.concat(i_tail, recent), tail).alias("_carry") if tail
+        else F.array().alias("_carry"),
+        F.lead("_seg").over(s.ws).isNull().alias("_is_last"),
     )
-    out = s.join_carry(local, carry).withColumn("rn", F.col("_orn") + F.col("_lrn"))
+    out = s.join_carry(local, carry.select(*s.part, "_orn", "_carry")) \
+        .withColumn("rn", F.col("_orn") + F.col("_lrn"))
     if every > 1:
         out = out.filter(F.col("rn") % every == 0)
     both = F.when(F.col("_lrn") >= size, F.col("_lwin")).otherwise(
         F.concat(F.coalesce(F.col("_carry"), F.array()), F.col("_lwin")))
-    out = out.withColumn("_both", both).withColumn(
-        "items", F.slice(F.col("_both"), F.greatest(F.size("_both") - size + 1, F.lit(1)), size))
-    return s.drop_internal(out)
+    out = out.withColumn("_both", both).withColumn("items", _last_n(F.col("_both"), size))
+    return s.drop_internal(out), carry
 
 
 def running_max_before(df: DataFrame, value: str, order: Sequence[str] = ("seq",),

@@ -24,6 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.count_windows import count_window_state
 from tidewater.operators.ordered import keyed_scan_state
 from tidewater.sinks.files import path_exists, stream_foreach_batch
 
@@ -94,3 +95,11 @@ def word_count_scan() -> Scan:
                                       order=["line_id", "pos"], dedupe=False, initial=state)
         return out.select("line_id", "pos", "word", F.col("rn").alias("cnt")), after
     return scan
+
+
+def count_window_scan(size: int = 5, slide: int = 2) -> Scan:
+    """Sliding count windows per ``id``, continued across micro-batches."""
+    def scan(rows: DataFrame, state: DataFrame | None):
+        return count_window_state(rows.select("seq", "id", "ts", "vc"), size, slide,
+                                  initial=state)
+    return scan
