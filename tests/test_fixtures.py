@@ -154,6 +154,7 @@ def test_reading_line_parsing(spark):
 
 
 def test_tokenize_like_java_split(spark):
+    # Lines made up for the test.
     df = spark.createDataFrame([(1, "a  b "), (2, " a"), (3, ""), (4, "   "), (5, None),
                                 (6, "x\ty z\r")], "line_id long, value string")
     toks = rows_of(transforms.tokenize(df), "line_id", "pos", "word")

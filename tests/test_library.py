@@ -16,6 +16,7 @@ from tidewater.operators.records import drop_retried
 
 
 def test_text_lines_keep_numbers_and_carriage_returns(spark, tmp_path):
+    # Landing files made up for the test.
     (tmp_path / "a.csv").write_bytes(b"s1,1,2\ns2,3,4\r\n\nlast")
     (tmp_path / "b.csv").write_bytes(b"only\n")
     rows = sorted((os.path.basename(r.file_name), r.line_no, r.value)
@@ -69,6 +70,7 @@ def test_window_process_emits_any_number_of_rows(spark):
 
 
 def test_kafka_records_round_trip_and_retries(spark):
+    # Lines and broker records made up for the test.
     lines = spark.createDataFrame([(1, "s1,1,2"), (2, ""), (3, None)], "line_id long, value string")
     records = kafka.as_records(lines, F.col("value"), F.col("line_id"))
     assert records.columns == ["key", "value", "headers"]
@@ -92,6 +94,7 @@ def test_merge_statements():
 
 
 def test_event_time_streams_close_windows_and_sessions(spark, tmp_path):
+    # Readings made up for the test, arriving out of event-time order.
     rows = [(i + 1, "s1", t, t) for i, t in enumerate([1, 7, 2, 8, 3, 9, 4, 13, 40])]
     src = tmp_path / "src"
     for i, r in enumerate(rows):
