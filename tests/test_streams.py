@@ -32,15 +32,22 @@ def _split(spark, df, folder, order, parts=PARTS):
     return paths
 
 
+def _land(path, landing, i):
+    """Move part ``i`` into the landing folder, newer than every earlier part."""
+    for f in os.listdir(path):
+        if f.endswith(".parquet"):
+            target = os.path.join(str(landing), f"{i:03d}-{f}")
+            os.link(os.path.join(path, f), target)
+            os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
 def _replay(spark, tmp_path, paths, build, schema, restart_after=2):
     """Stream the files one per trigger, stopping once midway and resuming."""
     landing = os.path.join(tmp_path, "landing")
     os.makedirs(landing)
     out, ckpt = os.path.join(tmp_path, "out"), os.path.join(tmp_path, "ckpt")
     for i, path in enumerate(paths):
-        for f in os.listdir(path):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(path, f), os.path.join(landing, f"{i:03d}-{f}"))
+        _land(path, landing, i)
         if i + 1 in (restart_after, len(paths)):
             stream = stream_files(spark, landing, schema, max_files_per_trigger=1)
             finish(stream_to_table(build(stream), out, ckpt))
@@ -90,9 +97,7 @@ def test_word_streams_equal_table(spark, tmp_path):
     landing.mkdir()
     run = str(tmp_path / "totals")
     for i, p in enumerate(paths):
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), landing / f"{i:03d}-{f}")
+        _land(p, landing, i)
         if i in (1, len(paths) - 1):
             finish(stream_jobs.word_totals(
                 stream_files(spark, str(landing), schemas.TEXT_LINES, max_files_per_trigger=1), run))
@@ -110,9 +115,7 @@ def test_upsert_stream_equals_table_and_replay(spark, tmp_path, readings_parts):
     run = str(tmp_path / "run")
     schema = READINGS_WITH_POS
     for i, p in enumerate(paths):
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), landing / f"{i:03d}-{f}")
+        _land(p, landing, i)
         if i in (1, len(paths) - 1):
             finish(upsert_jobs.upsert_readings_stream(
                 stream_files(spark, str(landing), schema, max_files_per_trigger=1), snapshot, run))
@@ -128,9 +131,7 @@ def test_ingest_resumes_without_loss_or_repeats(spark, tmp_path):
     landing.mkdir()
     run = str(tmp_path / "run")
     for i, p in enumerate(paths):
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), landing / f"{i:03d}-{f}")
+        _land(p, landing, i)
         if i in (1, len(paths) - 1):
             finish(ingest_jobs.ingest_sensor_lines(
                 stream_files(spark, str(landing), schemas.SENSOR_LINES, max_files_per_trigger=1), run))
@@ -158,9 +159,7 @@ def test_carried_scans_equal_table(spark, tmp_path, readings_parts, name):
     landing.mkdir()
     run = str(tmp_path / "run")
     for i, p in enumerate(paths):
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), landing / f"{i:03d}-{f}")
+        _land(p, landing, i)
         if i in (1, len(paths) - 1):
             finish(carried_scans.continue_scan(
                 stream_files(spark, str(landing), READINGS_WITH_POS, max_files_per_trigger=1),
@@ -177,9 +176,7 @@ def test_carried_word_count_equals_table(spark, tmp_path):
     landing.mkdir()
     run = str(tmp_path / "run")
     for i, p in enumerate(paths):
-        for f in os.listdir(p):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(p, f), landing / f"{i:03d}-{f}")
+        _land(p, landing, i)
         if i in (1, len(paths) - 1):
             finish(carried_scans.continue_scan(
                 tokenize(stream_files(spark, str(landing), schemas.TEXT_LINES,
