@@ -238,3 +238,28 @@ def test_parse_increment_expression_matches_task_mapping(spark):
     assert by_expr == by_task
     assert by_expr[0] == 8 and by_expr[2] == 1 and by_expr[6] == 2147483648
     assert by_expr[4] is None and by_expr[8] is None and by_expr[9] is None
+
+
+def test_reports_render_utc_in_any_session_time_zone(spark):
+    from tidewater.functions.reports import top_n_report, window_report
+    df = spark.createDataFrame([(0,)], "s long").select(
+        F.timestamp_seconds(F.lit(3600)).alias("start"),
+        F.timestamp_seconds(F.lit(3610)).alias("end"))
+    items = F.array(F.struct(F.lit(1).cast("long").alias("seq"), F.lit(2).cast("long").alias("ts"),
+                             F.lit(3).alias("vc")))
+    top = F.array(F.struct(F.lit(1).alias("rnk"), F.lit(7).alias("vc"),
+                           F.lit(4).cast("long").alias("cnt")))
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        texts = []
+        for tz in ["UTC", "Asia/Kolkata", "America/Los_Angeles"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            row = df.select(window_report(F.lit("s1"), F.col("start"), F.col("end"), F.lit(1),
+                                          items).alias("w"),
+                            top_n_report(top, F.col("end")).alias("t")).first()
+            texts.append((row.w, row.t))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert len(set(texts)) == 1
+    assert "[1970-01-01 01:00:00.000, 1970-01-01 01:00:10.000) UTC" in texts[0][0]
+    assert "1970-01-01 01:00:10 UTC" in texts[0][1]

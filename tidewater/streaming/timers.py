@@ -24,7 +24,7 @@ TOP_OUTPUT = "window_start timestamp, window_end timestamp, rnk int, vc int, cnt
 TOP_STATE = "counts string"
 
 
-def _top_step(n: int):
+def _top_step(n: int, session_tz: str):
     def step(key, pdfs, state: GroupState):
         start, end = key
         if state.hasTimedOut:
@@ -41,7 +41,11 @@ def _top_step(n: int):
             for v, c in pdf["vc"].value_counts().items():
                 counts[str(int(v))] = counts.get(str(int(v)), 0) + int(c)
         state.update((json.dumps(counts),))
-        end_ms = int(pd.Timestamp(end).timestamp() * 1000)
+        # Window bounds arrive as wall-clock times of the session time zone.
+        end_ts = pd.Timestamp(end)
+        if end_ts.tzinfo is None:
+            end_ts = end_ts.tz_localize(session_tz)
+        end_ms = int(end_ts.timestamp() * 1000)
         state.setTimeoutTimestamp(end_ms)
     return step
 
@@ -64,8 +68,9 @@ def keyed_top_n_on_timer(readings: DataFrame, n: int = 2, size: int = 10, slide:
     windowed = timed.withColumn("w", F.window("event_time", f"{size} seconds", f"{slide} seconds"))
     keyed = windowed.select(F.col("w.start").alias("window_start"),
                             F.col("w.end").alias("window_end"), "vc", "event_time")
+    session_tz = readings.sparkSession.conf.get("spark.sql.session.timeZone")
     return keyed.groupBy("window_start", "window_end").applyInPandasWithState(
-        _top_step(n), TOP_OUTPUT, TOP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _top_step(n, session_tz), TOP_OUTPUT, TOP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 WALL_OUTPUT = ("id string, window_start timestamp, window_end timestamp, cnt long, "
