@@ -185,3 +185,52 @@ def test_carried_word_count_equals_table(spark, tmp_path):
     got = read_batches(spark, f"{run}/out")
     want = rolling.running_count(tokenize(lines), ["word"], ["line_id", "pos"])
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
+
+
+def test_broker_ingest_across_batches_counts_each_send_once(spark, tmp_path):
+    from tidewater.plans import broker_jobs
+    from tests.helpers import duck_rows
+    base = data_dir("odd")
+    records = read_table(spark, base, "sensor_records")
+    paths = _split(spark, records, str(tmp_path / "parts"), list(broker_jobs.RECORD_ORDER),
+                   parts=6)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = str(tmp_path / "run")
+    for i, p in enumerate(paths):
+        _land(p, landing, i)
+        if i in (2, len(paths) - 1):
+            finish(broker_jobs.ingest_records(
+                stream_files(spark, str(landing), schemas.KAFKA_RECORDS, max_files_per_trigger=1),
+                run))
+    got = read_batches(spark, f"{run}/readings")
+    cols = ["partition", "offset", "id", "ts", "vc", "record_time"]
+    assert_same_rows(spark_rows(got, cols),
+                     duck_rows(broker_jobs.KAFKA_READINGS_INGEST_SQL, base, cols))
+
+
+def test_broker_retry_in_a_later_batch_is_dropped(spark, tmp_path):
+    from tidewater.plans import broker_jobs
+    # Records made up for the test: one send, its retry one batch later, one new send.
+    t0 = "2026-03-14 00:00:00"
+    batches = [
+        [(None, b"s1,10,5", "tank-levels", 0, 1, t0, 0)],
+        [(None, b"s1,10,5", "tank-levels", 0, 5, t0, 0),
+         (b"s2", b"s2,11,6", "tank-levels", 3, 2, "2026-03-14 00:00:01", 0)],
+    ]
+    landing = tmp_path / "landing"
+    run = str(tmp_path / "run")
+    for i, rows in enumerate(batches):
+        part = str(tmp_path / f"part-{i}")
+        spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, "
+                                    "offset long, timestamp string, timestampType int") \
+            .withColumn("timestamp", F.col("timestamp").cast("timestamp")) \
+            .select(*schemas.KAFKA_RECORDS.fieldNames()).coalesce(1).write.parquet(part)
+        landing.mkdir(exist_ok=True)
+        _land(part, landing, i)
+        finish(broker_jobs.ingest_records(
+            stream_files(spark, str(landing), schemas.KAFKA_RECORDS, max_files_per_trigger=1),
+            run))
+    got = sorted((r.partition, r.offset, r.id) for r in
+                 read_batches(spark, f"{run}/readings").collect())
+    assert got == [(0, 1, "s1"), (3, 2, "s2")]

@@ -17,15 +17,15 @@ from tidewater.operators.ordered import width_for_rows
 from tidewater.operators.records import drop_retried, live_records, record_values
 from tidewater.session import new_run_dir
 from tidewater.sinks import kafka as kafka_sink
-from tidewater.sinks.files import (batch_outputs, finish, read_batches, stream_foreach_batch,
+from tidewater.sinks.files import (finish, path_exists, read_batches, stream_foreach_batch,
                                    stream_to_table)
 from tidewater.sources.tables import read_table, stream_table
 
 TOPIC = "tank-levels"
 SEND_COLUMNS = ("topic", "key", "value", "timestamp")
-# A retried send is written again within a few records; later micro-batches
-# look this many batches back for an earlier copy.
-RETRY_LOOKBACK_BATCHES = 2
+# A retried send repeats its original's producer time and is written again a
+# few records later; sends are remembered for this long in producer time.
+RETRY_HORIZON_SECONDS = 600
 
 
 def dedupe_kafka_records(spark: SparkSession, base: str) -> DataFrame:
@@ -55,48 +55,57 @@ def parsed_sends(batch: DataFrame, topic: str = TOPIC) -> DataFrame:
     return parse_reading_lines(sends.withColumn("text", F.col("value").cast("string")), "text")
 
 
-def _unseen(spark: SparkSession, sends: DataFrame, sends_path: str, batch_id: int) -> DataFrame:
-    """Drop sends already counted in one of the last few micro-batches."""
-    earlier = [f"{sends_path}/batch_id={b}" for b in
-               range(max(0, batch_id - RETRY_LOOKBACK_BATCHES), batch_id)]
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    present = []
-    for p in earlier:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        if path.getFileSystem(conf).exists(path):
-            present.append(p)
-    if not present:
+def _unseen(sends: DataFrame, recent: DataFrame | None) -> DataFrame:
+    """Sends not counted before: drop those equal to a remembered send."""
+    if recent is None:
         return sends
-    seen = spark.read.schema("topic string, key binary, value binary, timestamp timestamp") \
-        .parquet(*present)
-    return sends.join(seen, on=[sends[c].eqNullSafe(seen[c]) for c in SEND_COLUMNS],
+    return sends.join(recent, on=[sends[c].eqNullSafe(recent[c]) for c in SEND_COLUMNS],
                       how="left_anti")
 
 
+def _remembered(recent: DataFrame | None, counted: DataFrame, horizon_seconds: int) -> DataFrame:
+    """Sends to remember after this batch: those within the horizon of the
+    latest producer time seen so far."""
+    sends = counted.select(*SEND_COLUMNS)
+    if recent is not None:
+        sends = recent.unionByName(sends)
+    latest = sends.agg(F.max("timestamp")).first()[0]
+    if latest is None:
+        return sends
+    cutoff = F.lit(latest) - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
+    return sends.filter(F.col("timestamp") >= cutoff)
+
+
 def ingest_records(records: DataFrame, run_dir: str, topic: str = TOPIC,
-                   available_now: bool = True):
+                   available_now: bool = True, horizon_seconds: int = RETRY_HORIZON_SECONDS):
     """Stream records into ``<run_dir>/readings`` and ``<run_dir>/rejects``.
 
     Retries inside a micro-batch are dropped exactly (smallest partition and
-    offset wins); a retry reaching a later batch is matched against the sends
-    of the previous :data:`RETRY_LOOKBACK_BATCHES` batches.
+    offset wins).  Counted sends within ``horizon_seconds`` of the latest
+    producer time are kept in ``<run_dir>/recent/version=<batch_id>``, so a
+    retry reaching a later batch is matched too.  Every output is written
+    per batch with overwrite, so a replayed batch changes nothing.
     """
-    spark = records.sparkSession
-    sends_path = f"{run_dir}/sends"
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        return _unseen(spark, parsed_sends(batch, topic), sends_path, batch_id)
-
-    write = batch_outputs({
-        "sends": (lambda b: b.select(*SEND_COLUMNS), sends_path),
-        "readings": (lambda b: b.filter(F.col("reason").isNull()).select(
-            "partition", "offset", "id", "ts", "vc", F.col("timestamp").alias("record_time")),
-            f"{run_dir}/readings"),
-        "rejects": (lambda b: b.filter(F.col("reason").isNotNull()).select(
-            "topic", "partition", "offset", "key", "value", "reason"), f"{run_dir}/rejects"),
-    }, prepare=prepare)
-    return stream_foreach_batch(records, write, f"{run_dir}/checkpoint", available_now)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = f"{run_dir}/recent/version={batch_id - 1}"
+        recent = spark.read.parquet(before) if batch_id > 0 and path_exists(spark, before) \
+            else None
+        counted = _unseen(parsed_sends(batch, topic), recent)
+        counted.persist()
+        try:
+            counted.filter(F.col("reason").isNull()).select(
+                "partition", "offset", "id", "ts", "vc", F.col("timestamp").alias("record_time")) \
+                .write.mode("overwrite").parquet(f"{run_dir}/readings/batch_id={batch_id}")
+            counted.filter(F.col("reason").isNotNull()).select(
+                "topic", "partition", "offset", "key", "value", "reason") \
+                .write.mode("overwrite").parquet(f"{run_dir}/rejects/batch_id={batch_id}")
+            _remembered(recent, counted, horizon_seconds) \
+                .write.mode("overwrite").parquet(f"{run_dir}/recent/version={batch_id}")
+        finally:
+            counted.unpersist()
+
+    return stream_foreach_batch(records, step, f"{run_dir}/checkpoint", available_now)
 
 
 def kafka_readings_ingest(spark: SparkSession, base: str) -> DataFrame:
