@@ -47,16 +47,24 @@ def increment_batch(batch: pd.DataFrame, task: TaskInfo) -> pd.DataFrame:
     """Parse integer text and add one; invalid text gets a reason instead.
 
     Valid text is an optional sign and ASCII digits whose value fits 32
-    bits.  ``[0-9]`` in Python's ``re`` matches ASCII digits only.
+    bits.  ``[0-9]`` in Python's ``re`` matches ASCII digits only.  Parsing is
+    vectorized: sign and leading zeros are stripped, at most ten digits are
+    converted in one call, and the range is checked on the result.
     """
     text = batch["value"]
     ok = text.notna() & text.astype("string").str.fullmatch(r"[+-]?[0-9]+", na=False)
-    values = pd.Series(pd.NA, index=batch.index, dtype="Int64")
-    parsed = text[ok].map(int)
+    valid = text[ok].astype(str)
+    digits = valid.str.lstrip("+-").str.lstrip("0")
+    digits = digits.where(digits != "", "0")
+    short = digits.str.len() <= 10
+    magnitude = pd.to_numeric(digits[short]).astype("int64")
+    parsed = magnitude.where(~valid[short].str.startswith("-"), -magnitude)
     in_range = parsed.between(-2**31, 2**31 - 1)
-    values.loc[parsed.index[in_range]] = parsed[in_range].astype("int64") + 1
+    values = pd.Series(pd.NA, index=batch.index, dtype="Int64")
+    values.loc[parsed.index[in_range]] = parsed[in_range] + 1
     reason = pd.Series(None, index=batch.index, dtype="object")
     reason[~ok] = "not an integer"
+    reason.loc[valid.index[~short]] = "out of 32-bit range"
     reason.loc[parsed.index[~in_range]] = "out of 32-bit range"
     reason[text.isna()] = "null line"
     return pd.DataFrame({"seq": batch["seq"], "value": text, "plus_one": values,
