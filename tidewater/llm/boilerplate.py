@@ -68,4 +68,5 @@ def drop_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "s
     cleaned = joined.select(
         F.when(F.col("kept").isNull(), F.col("doc")).otherwise(F.col("doc").withField(
             f"`{text_col}`", F.array_join("kept", "\n"))).alias("doc"), removed.alias("removed"))
-    return cleaned.select("doc.*", *[F.col("removed").alias(removed_col)] * (removed_col is not None))
+    extra = [F.col("removed").alias(removed_col)] if removed_col else []
+    return cleaned.select("doc.*", *extra)

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.boilerplate import drop_boilerplate
+from tidewater.llm.chat_repair import format_conversations
+from tidewater.llm.decontamination import find_benchmark_passages
 from tidewater.llm.line_quality import judge_documents
+from tidewater.llm.near_copies import near_copy_groups
 from tidewater.llm.piece_sampling import encode_pieces
 from tidewater.llm.secret_scan import scan_secrets
 from tidewater.llm.spans import count_kind, joined, rule_digest
@@ -65,3 +68,20 @@ def piece_sampling(spark: SparkSession, base: str) -> DataFrame:
     """Every document as a sampled sequence of pieces."""
     docs, model = read_table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model")
     return encode_pieces(docs, model, dropout=0.1, seed=1)
+
+
+def near_copy_join(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    groups = near_copy_groups(read_table(spark, base, "documents"), size=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item."""
+    return find_benchmark_passages(read_table(spark, base, "documents"),
+                                   read_table(spark, base, "benchmark"))
+
+
+def chat_format(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation with legal turns, rendered for training."""
+    return format_conversations(read_table(spark, base, "conversations"))

@@ -20,7 +20,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from tidewater.llm.text_batches import bounded, texts_of
 
@@ -244,8 +244,8 @@ def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id",
     """``id, text`` from ``id, pieces``; null pieces give a null text."""
     with open(model_path, "rb") as f:
         shipped = encoded.sparkSession.sparkContext.broadcast(f.read())
-    id_field = StructField(id_col, encoded.schema[id_col].dataType)
-    schema = StructType([id_field]).add(text_col, "string")
+    schema = StructType([StructField(id_col, encoded.schema[id_col].dataType),
+                         StructField(text_col, StringType())])
 
     def decode(batches):
         vocabulary = PieceVocabulary(shipped.value)
