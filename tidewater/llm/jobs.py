@@ -13,6 +13,7 @@ from tidewater.llm.chat_repair import format_conversations
 from tidewater.llm.decontamination import find_benchmark_passages
 from tidewater.llm.line_quality import judge_documents
 from tidewater.llm.near_copies import near_copy_groups
+from tidewater.llm.personal_data import find_personal_data, train_tagger
 from tidewater.llm.piece_sampling import encode_pieces
 from tidewater.llm.secret_scan import scan_secrets
 from tidewater.llm.spans import count_kind, joined, rule_digest
@@ -85,3 +86,11 @@ def benchmark_passages(spark: SparkSession, base: str) -> DataFrame:
 def chat_format(spark: SparkSession, base: str) -> DataFrame:
     """Every conversation with legal turns, rendered for training."""
     return format_conversations(read_table(spark, base, "conversations"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Personal data in every document, with counts and a digest of rule matches."""
+    found = find_personal_data(read_table(spark, base, "documents"), train_tagger())
+    return found.select("doc_id", *[count_kind(k).alias(f"n_{k}") for k in
+                                    ("email", "ip", "card", "phone")],
+                        rule_digest().alias("base_sha256"), joined(F.col("spans")).alias("spans"))

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.scratch import Scratch
 from tidewater.llm.text_batches import bounded, texts_of, words_of
-from tidewater.session import new_run_dir
 
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 MAX_FREQUENT = 400_000  # shingles known as frequent: a few MB in every task
@@ -185,7 +185,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
                        row_key(id_col, text_col).alias("key"))
-    root = new_run_dir(spark, "near_copies")
+    scratch = Scratch(spark, "near_copies")
     known = spark.sparkContext.broadcast(frequent_shingles(docs, size))
 
     def describe(batches):
@@ -209,38 +209,42 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                 ["id", "key", "n", "one", "two", "first"])
 
     schema = "id long, key long, n long, one long, two long, first array<long>"
-    docs.mapInArrow(describe, schema).write.parquet(f"{root}/documents")
-    described = spark.read.schema(schema).parquet(f"{root}/documents")
+    described = scratch.store("described", docs.mapInArrow(describe, schema))
+    documents = scratch.store("documents", described.drop("first"))
     # One class for each distinct set, numbered as it is written.
-    (described.where("n > 0").groupBy("one", "two")
-     .agg(F.min("id").alias("id"), F.first("n").alias("n"),
-          F.first("first", ignorenulls=True).alias("first"))
-     .withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{root}/classes"))
-    classes = spark.read.schema("one long, two long, id long, n long, first array<long>, node long"
-                                ).parquet(f"{root}/classes")
+    full = scratch.store("prefixes", described.where("n > 0").groupBy("one", "two").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"),
+        F.first("first", ignorenulls=True).alias("first"))
+        .withColumn("node", F.monotonically_increasing_id()))
+    classes = scratch.store("classes", full.drop("first", "n"))
 
     # Classes that share a shingle meet under the smallest of them.  One common
     # passage isn't enough to take part: the posted prefixes are long enough to
     # ask for several shared shingles of every class, whose partner may have
     # as few as ``needed`` shingles.
-    postings = classes.select("node", "n", F.posexplode("first").alias("at", "shingle"))
+    postings = full.select("node", "n", F.posexplode("first").alias("at", "shingle"))
     heads = (postings.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("m"))
              .where("m > 1").select("shingle", "head"))
     fewest = F.ceil(F.col("n") * percent / 100)
-    (postings.join(heads, "shingle").groupBy("node", "n")
-     .agg(F.count("*").alias("shared"), F.collect_set(F.when(
-         F.col("at") <= F.col("n") - fewest, F.col("head"))).alias("heads"))
-     .where(F.col("shared") > F.floor(fewest * (100 - percent) / 100))
-     .select(F.explode("heads").alias("head"), "node").write.parquet(f"{root}/members"))
-    members = spark.read.schema("head long, node long").parquet(f"{root}/members")
+    members = scratch.store("met", (
+        postings.join(heads, "shingle").groupBy("node", "n")
+        .agg(F.count("*").alias("shared"), F.collect_set(F.when(
+            F.col("at") <= F.col("n") - fewest, F.col("head"))).alias("heads"))
+        .where(F.col("shared") > F.floor(fewest * (100 - percent) / 100))
+        .select(F.explode("heads").alias("head"), "node")))
+    scratch.remove("described", "prefixes")
+    # Similar classes meet under several heads.  Groups with a member in common
+    # are merged, so that a set is sent to few groups.
+    for turn in range(2):
+        least = members.groupBy("node").agg(F.min("head").alias("least"))
+        merged = members.join(least, "node").groupBy("head").agg(F.min("least").alias("least"))
+        members = scratch.store(f"members{turn}", members.join(merged, "head").select(
+            F.col("least").alias("head"), "node").distinct())
     groups = members.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
-    members = members.join(groups, "head")
+    members = scratch.store("members", members.join(groups, "head"))
 
     # The sets of classes in a group, from one text each.
-    wanted = members.select("node").distinct().join(
-        classes.drop("first", "n"), "node")
-    wanted.write.parquet(f"{root}/wanted")
-    wanted = spark.read.schema("node long, one long, two long, id long").parquet(f"{root}/wanted")
+    wanted = scratch.store("wanted", members.select("node").distinct().join(classes, "node"))
 
     def attach(batches):
         for batch in bounded(batches, "text"):
@@ -255,10 +259,9 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()),
                                               pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    (docs.join(wanted, docs["id"].eqNullSafe(wanted["id"])).select("text", "node", "one", "two")
-     .mapInArrow(attach, "node long, shingles binary").dropDuplicates(["node"])
-     .write.parquet(f"{root}/sets"))
-    sets = spark.read.schema("node long, shingles binary").parquet(f"{root}/sets")
+    sets = scratch.store("sets", (
+        docs.join(wanted, docs["id"].eqNullSafe(wanted["id"])).select("text", "node", "one", "two")
+        .mapInArrow(attach, "node long, shingles binary").dropDuplicates(["node"])))
 
     # A large group is dealt into blocks, and each two blocks meet in a task.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -278,11 +281,12 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     links = (dealt.join(sets, "node").groupBy("head", "i", "j")
              .applyInArrow(compare, "a long, b long"))
     grouped = connected_components(links)
-    labelled = (classes.drop("first").join(grouped, "node", "left")
+    scratch.remove("met", "members0", "members1", "members", "wanted", "sets")
+    labelled = (classes.join(grouped, "node", "left")
                 .select("one", "two", "id", F.coalesce("component", "node").alias("component")))
     names = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     labels = labelled.join(names, "component").select("one", "two", "component", "component_id")
-    return (described.drop("first").join(labels, ["one", "two"], "left").select(
+    return (documents.join(labels, ["one", "two"], "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"), F.col("key").alias("row_key"),
         "component"))
@@ -296,20 +300,17 @@ def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80,
     Texts without words form no group and all stay.
     """
     spark = docs.sparkSession
-    root = new_run_dir(spark, "kept_of_near_copies")
-    (near_copy_groups(docs, size, percent, id_col, text_col)
-     .where("component is not null").select(F.col(id_col).alias("id"), "row_key", "component")
-     .write.parquet(f"{root}/groups"))
-    groups = spark.read.schema("id long, row_key long, component long").parquet(f"{root}/groups")
+    scratch = Scratch(spark, "kept_of_near_copies")
+    groups = scratch.store("groups", near_copy_groups(docs, size, percent, id_col, text_col)
+                           .where("component is not null")
+                           .select(F.col(id_col).alias("id"), "row_key", "component"))
     first = groups.groupBy("component").agg(F.min(F.struct(
         F.col("id").isNull(), "id", "row_key")).alias("first"))
-    (groups.join(first, "component").where("row_key <> first.row_key").select("row_key").distinct()
-     .write.parquet(f"{root}/dropped"))
-    (groups.groupBy("row_key").count().where("count > 1").select("row_key")
-     .write.parquet(f"{root}/repeated"))
     # Stored first, so that short lists are broadcast and the texts stay put.
-    dropped, repeated = (spark.read.schema("row_key long").parquet(f"{root}/{name}")
-                         for name in ("dropped", "repeated"))
+    dropped = scratch.store("dropped", groups.join(first, "component")
+                            .where("row_key <> first.row_key").select("row_key").distinct())
+    repeated = scratch.store("repeated", groups.groupBy("row_key").count().where("count > 1")
+                             .select("row_key"))
     keyed = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("row_key"))
     kept = keyed.join(dropped, "row_key", "left_anti")
     if not repeated.isEmpty():  # rows that are equal in id and text
