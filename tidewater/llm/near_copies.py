@@ -27,7 +27,8 @@ from tidewater.llm.text_batches import bounded, texts_of, words_of
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 MAX_FREQUENT = 400_000  # shingles known as frequent: a few MB in every task
 MIN_FREQUENT = 16
-BLOCK = 128
+BLOCK = 512  # sets; larger blocks are sent less often and take more memory
+SLOTS = 1 << 24
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -72,6 +73,12 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
+def signature(shingles: np.ndarray) -> tuple[int, int]:
+    """Two numbers that only equal sets share."""
+    sums = np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(ORDERS[1])).sum()], np.uint64)
+    return tuple(sums.view(np.int64).tolist())
+
+
 def needed(count, percent: int):
     """Common shingles without which a set of ``count`` has no link."""
     return -(-percent * count // 100)
@@ -194,7 +201,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         for batch in bounded(batches, "text", 16 << 20):
             rows = []
             for s in shingle_sets(texts_of(batch, "text"), size):
-                one, two = int(mix(s).sum()), int(mix(s ^ np.uint64(ORDERS[1])).sum())
+                one, two = signature(s)
                 new = len(s) > 0 and (one, two) not in met
                 met.add((one, two))
                 rows.append((len(s), one, two, prefix(
@@ -203,8 +210,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
             n, one, two, first = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], batch["key"], pa.array(n, pa.int64()),
-                 pa.array(np.array(one, np.uint64).view(np.int64)),
-                 pa.array(np.array(two, np.uint64).view(np.int64)),
+                 pa.array(one, pa.int64()), pa.array(two, pa.int64()),
                  pa.array(first, pa.list_(pa.int64()))],
                 ["id", "key", "n", "one", "two", "first"])
 
@@ -246,22 +252,28 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     # The sets of classes in a group, from one text each.
     wanted = scratch.store("wanted", members.select("node").distinct().join(classes, "node"))
 
+    # A table of fixed size tells most other texts apart, so that no text is
+    # shuffled; however full it gets, the join leaves only the sets wanted.
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int").alias("slot")
+    taken = np.zeros(SLOTS, bool)
+    taken[wanted.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    filled = spark.sparkContext.broadcast(np.packbits(taken))
+
     def attach(batches):
-        for batch in bounded(batches, "text"):
-            nodes, sets = [], []
-            for node, one, two, s in zip(*(batch[c].to_pylist() for c in ("node", "one", "two")),
-                                         shingle_sets(texts_of(batch, "text"), size), strict=True):
-                # Another text may have the same id.
-                if np.array([mix(s).sum(), mix(s ^ np.uint64(ORDERS[1])).sum()]).view(
-                        np.int64).tolist() == [one, two]:
-                    nodes.append(node)
-                    sets.append(s.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()),
-                                              pa.array(sets, pa.binary())], ["node", "shingles"])
-
-    sets = scratch.store("sets", (
-        docs.join(wanted, docs["id"].eqNullSafe(wanted["id"])).select("text", "node", "one", "two")
-        .mapInArrow(attach, "node long, shingles binary").dropDuplicates(["node"])))
+        marked = np.unpackbits(filled.value).astype(bool)
+        for batch in batches:
+            chosen = batch.filter(pa.array(marked[batch["slot"].to_numpy()]))
+            for part in bounded([chosen], "text"):
+                sets = shingle_sets(texts_of(part, "text"), size)
+                one, two = zip(*map(signature, sets), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(one, pa.int64()), pa.array(two, pa.int64()),
+                     pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["one", "two", "shingles"])
+
+    found = docs.select("text", slot).mapInArrow(attach, "one long, two long, shingles binary")
+    sets = scratch.store("sets", found.join(wanted, ["one", "two"]).select("node", "shingles")
+                         .dropDuplicates(["node"]))
 
     # A large group is dealt into blocks, and each two blocks meet in a task.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
