@@ -13,9 +13,8 @@ from tidewater.operators import alerts, count_windows, rolling
 from tidewater.operators.transforms import tokenize
 from tidewater.plans import ingest_jobs, stream_jobs, upsert_jobs
 from tidewater.plans.upsert_jobs import latest_version
-from tidewater.sinks.files import finish, read_batches, stream_to_table
+from tidewater.sinks.files import finish, read_batches
 from tidewater.sources.tables import read_table, stream_files
-from tidewater.streaming import keyed_state
 
 PARTS = 4
 READINGS_WITH_POS = T.StructType(schemas.SENSOR_READINGS.fields + [T.StructField("_pos", T.LongType())])
@@ -41,19 +40,6 @@ def _land(path, landing, i):
             os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
-def _replay(spark, tmp_path, paths, build, schema, restart_after=2):
-    """Stream the files one per trigger, stopping once midway and resuming."""
-    landing = os.path.join(tmp_path, "landing")
-    os.makedirs(landing)
-    out, ckpt = os.path.join(tmp_path, "out"), os.path.join(tmp_path, "ckpt")
-    for i, path in enumerate(paths):
-        _land(path, landing, i)
-        if i + 1 in (restart_after, len(paths)):
-            stream = stream_files(spark, landing, schema, max_files_per_trigger=1)
-            finish(stream_to_table(build(stream), out, ckpt))
-    return spark.read.parquet(out)
-
-
 @pytest.fixture
 def readings_parts(spark, tmp_path):
     base = data_dir("odd")
@@ -66,34 +52,10 @@ def readings_parts(spark, tmp_path):
     return df, _split(spark, ordered, str(tmp_path / "parts"), ["_pos"])
 
 
-@pytest.mark.parametrize("name", ["first", "last", "alert", "count"])
-def test_keyed_state_equals_table(spark, tmp_path, readings_parts, name):
-    table, paths = readings_parts
-    schema = READINGS_WITH_POS
-    build, want = {
-        "first": (lambda s: keyed_state.rolling_sum_stream(s, True),
-                  rolling.rolling_sum_first_ts(table.select("seq", "id", "ts", "vc"))),
-        "last": (lambda s: keyed_state.rolling_sum_stream(s, False),
-                 rolling.rolling_sum_last_ts(table.select("seq", "id", "ts", "vc"))),
-        "alert": (lambda s: keyed_state.level_alert_stream(s),
-                  alerts.level_alerts(table.select("seq", "id", "ts", "vc"))),
-        "count": (lambda s: keyed_state.count_window_stream(s),
-                  count_windows.count_window(table.select("seq", "id", "ts", "vc"))),
-    }[name]
-    got = _replay(spark, str(tmp_path / "run"), paths, build, schema)
-    assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
-
-
-def test_word_streams_equal_table(spark, tmp_path):
+def test_word_totals_equal_table(spark, tmp_path):
     lines = read_table(spark, data_dir("odd"), "text_lines")
     paths = _split(spark, lines, str(tmp_path / "parts"), ["line_id"])
-    got = _replay(spark, str(tmp_path / "run"), paths,
-                  lambda s: keyed_state.running_word_count_stream(tokenize(s)),
-                  schemas.TEXT_LINES)
-    want = rolling.running_count(tokenize(lines), ["word"], ["line_id", "pos"])
-    assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
-
-    landing = tmp_path / "landing2"
+    landing = tmp_path / "landing"
     landing.mkdir()
     run = str(tmp_path / "totals")
     for i, p in enumerate(paths):

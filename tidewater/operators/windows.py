@@ -62,14 +62,15 @@ def window_contents(readings: DataFrame, time: Column, size: str, slide: str | N
     only totals are needed.
 
     A redelivered reading is an identical row with the same time, so it
-    falls in the same window as its original; ``array_distinct`` drops it
-    there, without a separate de-duplication shuffle.
+    falls in the same window as its original.  Sorted, the two are neighbours,
+    and the second is dropped there, without a de-duplication shuffle.
     """
     col = F.col(time) if isinstance(time, str) else time
     w = readings.withColumn("_w", time_window(col, size, slide)).filter(F.col("_w").isNotNull())
-    return w.groupBy(*keys, "_w").agg(
-        F.sort_array(F.array_distinct(F.collect_list(reading_item()))).alias("items"),
-    ).select(*keys, *_bounds(), F.size("items").cast("bigint").alias("cnt"), "items")
+    sorted_items = w.groupBy(*keys, "_w").agg(
+        F.sort_array(F.collect_list(reading_item())).alias("items"))
+    once = F.filter("items", lambda item, i: (i == 0) | (item != F.get("items", i - 1)))
+    return sorted_items.withColumn("items", once).select(*keys, *_bounds(), F.size("items").cast("bigint").alias("cnt"), "items")
 
 
 def value_counts(readings: DataFrame, time: Column, size: str, slide: str | None = None,

@@ -116,6 +116,9 @@ def kafka_readings_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 # --- sink job: lines published as unkeyed records -----------------------------
 
+SINK_INTERVAL = "2 seconds"
+
+
 def line_records(lines: DataFrame) -> DataFrame:
     """Sensor lines as unkeyed records carrying ``record_id = line_id``."""
     return kafka_sink.as_records(lines, F.col("value"), F.col("line_id"))
@@ -135,7 +138,12 @@ def kafka_sink_job(spark: SparkSession, base: str) -> DataFrame:
     """
     run = new_run_dir(spark, "kafka_sink_job")
     lines = stream_table(spark, base, "sensor_lines", schemas.SENSOR_LINES)
-    finish(stream_to_table(line_records(lines), f"{run}/topic", f"{run}/checkpoint"))
+    query = stream_to_table(line_records(lines), f"{run}/topic", f"{run}/checkpoint",
+                            processing_time=SINK_INTERVAL)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return kafka_sink.record_ids(spark.read.parquet(f"{run}/topic"))
 
 

@@ -116,8 +116,10 @@ def sliding_top_n(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_n_report(spark: SparkSession, base: str) -> DataFrame:
-    entries = ranking.top_n_entries(sliding_value_counts(spark, base), TOP_N,
-                                    group=("window_end",))
+    # Cut to the top levels first, so that a window gathers only these.
+    top = ranking.top_n(sliding_value_counts(spark, base), TOP_N, group=("window_end",))
+    entries = top.groupBy("window_end").agg(
+        F.sort_array(F.collect_list(F.struct("rnk", "vc", "cnt"))).alias("top"))
     return entries.select("window_end", F.size("top").alias("n"), "top",
                           reports.top_n_report(F.col("top"), F.col("window_end")).alias("report"))
 
@@ -318,8 +320,8 @@ def arrival_lag_profile(spark: SparkSession, base: str) -> DataFrame:
     return timed.groupBy("id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("lag").alias("timed"),
-        (F.sum(F.when(F.col("lag") <= DISORDER_SECONDS, 1).otherwise(0))
-         / F.count("lag")).alias("within_bound_share"),
+        F.try_divide(F.sum(F.when(F.col("lag") <= DISORDER_SECONDS, 1).otherwise(0)),
+                     F.count("lag")).alias("within_bound_share"),
         F.percentile_approx("lag", 0.5, 10000).alias("lag_p50"),
         F.percentile_approx("lag", 0.99, 10000).alias("lag_p99"),
         F.max("lag").alias("lag_max"),
