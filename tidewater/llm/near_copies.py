@@ -10,6 +10,8 @@ that common passages bring no candidates.
 Documents with equal sets are one class from the start, so exact copies cost
 nothing.  Classes that share a prefix shingle form groups; a group is compared
 in blocks of bounded size, and of its links only a spanning forest is kept.
+Blocks of a large group are packed before each two of them meet: sorted sets of
+near copies are alike for long stretches and compress well.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 MAX_FREQUENT = 400_000  # shingles known as frequent: a few MB in every task
 MIN_FREQUENT = 16
 BLOCK = 512  # sets; larger blocks are sent less often and take more memory
+BLOCK_SHINGLES = 8_000_000  # of all sets of a block, 8 bytes each
 SLOTS = 1 << 24
 
 
@@ -126,9 +129,13 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], frequent: np.ndarray,
-                   percent: int) -> list[tuple[int, int]]:
-    """Links among some sets, as few as connect all that are connected."""
+                   percent: int, split: int = 0) -> list[tuple[int, int]]:
+    """Links among some sets, as few as connect all that are connected.
+
+    With ``split``, only links between the first ``split`` sets and the others.
+    """
     sizes = np.array([len(s) for s in sets])
+    left, right = slice(0, split or None), slice(split, None)
 
     def shared(parts: list[np.ndarray]) -> np.ndarray:
         """How many elements each two of the parts have in common."""
@@ -139,23 +146,25 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], frequent: np.ndarr
         owner, column = owner[several], column[several]
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
-        total = np.zeros((len(parts), len(parts)), np.float32)
+        total = np.zeros((len(parts[left]), len(parts[right])), np.float32)
         begin = 0
         while begin < len(column):  # 4,096 elements at a time
             end = int(np.searchsorted(column, column[begin] + 4096))
             table = np.zeros((len(parts), 4096), np.float32)
             table[owner[begin:end], column[begin:end] - column[begin]] = 1
-            total += table @ table.T
+            total += table[left] @ table[right].T
             begin = end
         return total
 
-    candidates = np.triu(np.ones((len(sets), len(sets)), bool), 1)
+    candidates = np.ones((len(sets[left]), len(sets[right])), bool)
+    if not split:
+        candidates = np.triu(candidates, 1)
     for order in ORDERS:
         candidates &= shared([prefix(s, order, frequent, percent) for s in sets]) > 0
         if not candidates.any():
             return []
     common = shared(sets).astype(np.int64)
-    linked = candidates & (100 * common >= percent * (sizes[:, None] + sizes - common))
+    linked = candidates & (100 * common >= percent * (sizes[left, None] + sizes[right] - common))
     parent = list(range(len(sets)))
 
     def root(i: int) -> int:
@@ -166,13 +175,25 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], frequent: np.ndarr
 
     links = []
     for i, j in zip(*np.nonzero(linked), strict=True):
-        a, b = root(int(i)), root(int(j))
+        a, b = root(int(i)), root(int(j) + split)
         if a != b:
             parent[b] = a
-            links.append((int(nodes[i]), int(nodes[j])))
+            links.append((int(nodes[i]), int(nodes[j + split])))
     return links
 
 
+def pack(sets: list[np.ndarray]) -> bytes:
+    """Sets as compressed bytes; the level's window spans several long sets."""
+    return pa.Codec("zstd", compression_level=3).compress(
+        np.concatenate(sets).tobytes(), asbytes=True)
+
+
+def unpack(packed: bytes, sizes: np.ndarray) -> list[np.ndarray]:
+    """The sets that :func:`pack` was given, from their sizes."""
+    whole = pa.decompress(packed, int(sizes.sum()) * 8, codec="zstd", asbytes=True)
+    return np.split(np.frombuffer(whole, np.uint64), np.cumsum(sizes)[:-1])
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A number for a document that equal rows share."""
     return F.xxhash64(F.col(id_col), F.lit("|"), F.col(text_col))
@@ -222,7 +243,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         F.min("id").alias("id"), F.first("n").alias("n"),
         F.first("first", ignorenulls=True).alias("first"))
         .withColumn("node", F.monotonically_increasing_id()))
-    classes = scratch.store("classes", full.drop("first", "n"))
+    classes = scratch.store("classes", full.drop("first"))
 
     # Classes that share a shingle meet under the smallest of them.  One common
     # passage isn't enough to take part: the posted prefixes are long enough to
@@ -246,17 +267,20 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         merged = members.join(least, "node").groupBy("head").agg(F.min("least").alias("least"))
         members = scratch.store(f"members{turn}", members.join(merged, "head").select(
             F.col("least").alias("head"), "node").distinct())
-    groups = members.groupBy("head").agg(F.count("*").alias("n")).where("n > 1")
-    members = scratch.store("members", members.join(groups, "head"))
-
-    # The sets of classes in a group, from one text each.
-    wanted = scratch.store("wanted", members.select("node").distinct().join(classes, "node"))
+    # A large group is dealt into blocks.
+    members = members.join(classes, "node")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n") / BLOCK_SHINGLES))
+    groups = (members.groupBy("head").agg(F.count("*").alias("members"),
+                                          blocks.cast("int").alias("blocks"))
+              .where("members > 1").drop("members"))
+    members = scratch.store("members", members.join(groups, "head").withColumn(
+        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
 
     # A table of fixed size tells most other texts apart, so that no text is
-    # shuffled; however full it gets, the join leaves only the sets wanted.
+    # shuffled; however full it gets, the join leaves only members.
     slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("int").alias("slot")
     taken = np.zeros(SLOTS, bool)
-    taken[wanted.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    taken[members.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
     filled = spark.sparkContext.broadcast(np.packbits(taken))
 
     def attach(batches):
@@ -271,29 +295,57 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
                      pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["one", "two", "shingles"])
 
-    found = docs.select("text", slot).mapInArrow(attach, "one long, two long, shingles binary")
-    sets = scratch.store("sets", found.join(wanted, ["one", "two"]).select("node", "shingles")
-                         .dropDuplicates(["node"]))
-
-    # A large group is dealt into blocks, and each two blocks meet in a task.
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = (members.select("head", "node", own.alias("own"),
-                          F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("head", "node", F.least("own", "other").alias("i"),
-                     F.greatest("own", "other").alias("j")))
-
-    def compare(group: pa.Table) -> pa.Table:
-        links = spanning_links(group["node"].to_numpy(),
-                               [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()],
-                               known.value, percent)
-        a, b = zip(*links, strict=True) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    sets = (docs.select("text", slot)
+            .mapInArrow(attach, "one long, two long, shingles binary")
+            .dropDuplicates(["one", "two"]))
 
-    links = (dealt.join(sets, "node").groupBy("head", "i", "j")
-             .applyInArrow(compare, "a long, b long"))
-    grouped = connected_components(links)
-    scratch.remove("met", "members0", "members1", "members", "wanted", "sets")
+    def table_of(links: list[tuple[int, int]]) -> dict:
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return {"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())}
+
+    def compare_block(group: pa.Table) -> pa.Table:
+        """Links within a block, and the block itself if its group has others."""
+        nodes = group["node"].to_numpy()
+        shingles = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+        found = table_of(spanning_links(nodes, shingles, known.value, percent))
+        count, several = len(found["a"]), group["blocks"][0].as_py() > 1
+        rows = pa.table(found | {
+            "head": pa.nulls(count, pa.int64()), "block": pa.nulls(count, pa.int32()),
+            "blocks": pa.nulls(count, pa.int32()), "nodes": pa.nulls(count, pa.list_(pa.int64())),
+            "sizes": pa.nulls(count, pa.list_(pa.int64())), "packed": pa.nulls(count, pa.binary())})
+        if not several:
+            return rows
+        return pa.concat_tables([rows, pa.Table.from_pylist([{
+            "head": group["head"][0].as_py(), "block": group["block"][0].as_py(),
+            "blocks": group["blocks"][0].as_py(), "nodes": nodes.tolist(),
+            "sizes": [len(s) for s in shingles], "packed": pack(shingles)}], rows.schema)])
+
+    def compare_two(pair: pa.Table) -> pa.Table:
+        """Links between two blocks of a group."""
+        if len(pair) < 2:  # the other block got no members
+            return pa.table(table_of([]))
+        nodes = [np.array(x) for x in pair["nodes"].to_pylist()]
+        shingles = [unpack(packed, np.array(sizes)) for packed, sizes in zip(
+            pair["packed"].to_pylist(), pair["sizes"].to_pylist(), strict=True)]
+        return pa.table(table_of(spanning_links(
+            np.concatenate(nodes), shingles[0] + shingles[1], known.value, percent,
+            len(nodes[0]))))
+
+    compared = scratch.store("compared", (
+        sets.join(members, ["one", "two"])
+        .select("head", "block", "blocks", "node", "shingles")
+        .groupBy("head", "block")
+        .applyInArrow(compare_block, "a long, b long, head long, block int, blocks int, "
+                                     "nodes array<long>, sizes array<long>, packed binary")))
+    pairs = (compared.where("packed is not null")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where("other <> block")
+             .select("head", F.least("block", "other").alias("i"),
+                     F.greatest("block", "other").alias("j"), "nodes", "sizes", "packed"))
+    grouped = connected_components(
+        compared.where("a is not null").select("a", "b").union(
+            pairs.groupBy("head", "i", "j").applyInArrow(compare_two, "a long, b long")))
+    scratch.remove("met", "members0", "members1", "members", "compared")
     labelled = (classes.join(grouped, "node", "left")
                 .select("one", "two", "id", F.coalesce("component", "node").alias("component")))
     names = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
