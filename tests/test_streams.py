@@ -126,10 +126,39 @@ def test_carried_scans_equal_table(spark, tmp_path, readings_parts, name):
             finish(carried_scans.continue_scan(
                 stream_files(spark, str(landing), READINGS_WITH_POS, max_files_per_trigger=1),
                 run, scan, ["id"]))
-    got = read_batches(spark, f"{run}/out")
+    got = carried_scans.read_results(spark, run, ["id"])
     assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
 
 
+def test_late_readings_and_repeats_in_later_batches_equal_table(spark, tmp_path):
+    from tidewater.streaming import carried_scans
+    # Readings made up for the test: s1 comes out of order, a null sensor in order.
+    batches = [[(1, "s1", 10, 20), (2, "s1", 11, 30), (5, "s1", 14, 5), (7, None, 1, 1)],
+               [(3, "s1", 12, 40), (4, "s1", 13, 50), (6, "s1", 15, 60), (2, "s1", 11, 30),
+                (7, None, 1, 1), (8, None, 2, 2)]]
+    schema = schemas.SENSOR_READINGS
+    columns = ["seq", "id", "ts", "vc"]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    scans = {"sum": carried_scans.rolling_sum_scan(True), "alert": carried_scans.level_alert_scan()}
+    frames = []
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, "seq long, id string, ts long, vc int")
+        frames.append(frame)
+        part = str(tmp_path / f"part-{i}")
+        frame.select(*[(F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType)
+                       .alias(f.name) for f in schema]).coalesce(1).write.parquet(part)
+        _land(part, landing, i)
+        for name, scan in scans.items():  # a stop after each batch
+            finish(carried_scans.continue_scan(stream_files(spark, str(landing), schema),
+                                               str(tmp_path / name), scan, ["id"]))
+    table = frames[0].union(frames[1])
+    for name, want in {"sum": rolling.rolling_sum_first_ts(table),
+                       "alert": alerts.level_alerts(table)}.items():
+        got = carried_scans.read_results(spark, str(tmp_path / name), ["id"])
+        assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
+
+
 def test_carried_word_count_equals_table(spark, tmp_path):
     from tidewater.streaming import carried_scans
     lines = read_table(spark, data_dir("odd"), "text_lines")

@@ -10,10 +10,13 @@ order value.  That state is a small table, one row per key, written as
 run again after a failure, so a replay changes nothing, and a restart
 continues from the checkpoint and the last state version.
 
-A reading whose order value is at or below its key's last processed one is
-a repeated delivery and is dropped (repeats inside a batch are dropped by
-the scan).  Order values must therefore not go backwards between batches
-within a key, except for such repeats.
+Batches may be cut anywhere in the order.  Every batch is also kept as
+``<run_dir>/rows/batch_id=<batch_id>``.  A row at or before its key's last
+processed one is a repeated delivery if an equal key and order value was kept
+before, and is dropped.  Otherwise it is a new row that came late: its key is
+scanned again from the kept rows, and the key's earlier results are replaced
+(``<run_dir>/redone`` names such keys by batch).  :func:`read_results` returns
+the results that stand.  A batch in order reads no kept rows.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.count_windows import count_window_state
@@ -31,41 +34,69 @@ from tidewater.sinks.files import path_exists, stream_foreach_batch
 Scan = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
 
 
-def _drop_processed(rows: DataFrame, state: DataFrame, keys: Sequence[str],
-                    order: str) -> DataFrame:
-    last = state.select(*[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)],
-                        F.col(f"last_{order}").alias("_last"))
-    cond = reduce(lambda a, b: a & b,
-                  [F.col(k).eqNullSafe(F.col(f"_lk{i}")) for i, k in enumerate(keys)])
-    kept = rows.join(last, on=cond, how="left").filter(
-        F.col("_last").isNull() | (F.col(order) > F.col("_last")))
-    return kept.drop("_last", *[f"_lk{i}" for i in range(len(keys))])
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    """Equal in all columns, a null equal to a null."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
 def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[str],
                   order: str = "seq", drop_repeats: bool = True, available_now: bool = True):
-    """Run ``scan(rows, state_before) -> (rows_out, state_after)`` per micro-batch."""
-    out, state_dir = f"{run_dir}/out", f"{run_dir}/state"
+    """Run ``scan(rows, state_before) -> (rows_out, state_after)`` per micro-batch.
 
+    With ``drop_repeats``, results equal one scan of all rows however the
+    batches are cut.  Without it, rows are taken in the order they arrive.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = f"{state_dir}/version={batch_id - 1}"
-        state = spark.read.parquet(before) if batch_id > 0 and path_exists(spark, before) \
-            else None
+        # A missing version is an error: totals must not start again from zero.
+        state = spark.read.parquet(f"{run_dir}/state/version={batch_id - 1}") if batch_id else None
         batch.persist()
         try:
             rows = batch
+            if drop_repeats:
+                batch.write.mode("overwrite").parquet(f"{run_dir}/rows/batch_id={batch_id}")
             if state is not None and drop_repeats:
-                rows = _drop_processed(rows, state, keys, order)
+                rows, state = _resume(batch, batch_id, state)
             rows_out, state_after = scan(rows, state)
-            rows_out.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-            state_after.write.mode("overwrite").parquet(f"{state_dir}/version={batch_id}")
+            rows_out.write.mode("overwrite").parquet(f"{run_dir}/out/batch_id={batch_id}")
+            state_after.write.mode("overwrite").parquet(f"{run_dir}/state/version={batch_id}")
         finally:
             batch.unpersist()
 
+    def _resume(batch: DataFrame, batch_id: int, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows to scan and the state to scan them from."""
+        spark = batch.sparkSession
+        processed = _same(batch, state, keys) & (batch[order] <= state[f"last_{order}"])
+        fresh, behind = (batch.join(state, processed, how) for how in ("left_anti", "left_semi"))
+        if behind.isEmpty():
+            return batch, state
+        kept = (spark.read.parquet(f"{run_dir}/rows").where(F.col("batch_id") < batch_id)
+                .select(*batch.columns))
+        redone = f"{run_dir}/redone/batch_id={batch_id}"
+        (behind.join(kept, _same(behind, kept, [*keys, order]), "left_anti")
+         .select(*keys).distinct().write.mode("overwrite").parquet(redone))
+        late = spark.read.parquet(redone)
+        if late.isEmpty():
+            return fresh, state
+        again = kept.unionByName(batch)
+        again = again.join(late, _same(again, late, keys), "left_semi")
+        return (fresh.join(late, _same(fresh, late, keys), "left_anti").unionByName(again),
+                state.join(late, _same(state, late, keys), "left_anti"))
+
     return stream_foreach_batch(stream, step, f"{run_dir}/checkpoint", available_now)
 
 
+def read_results(spark: SparkSession, run_dir: str, keys: Sequence[str]) -> DataFrame:
+    """What :func:`continue_scan` wrote, without results replaced since."""
+    out = spark.read.parquet(f"{run_dir}/out")
+    if path_exists(spark, f"{run_dir}/redone"):
+        redone = (spark.read.parquet(f"{run_dir}/redone").groupBy(*keys)
+                  .agg(F.max("batch_id").alias("since")))
+        out = out.join(redone, _same(out, redone, keys) & (out["batch_id"] < redone["since"]),
+                       "left_anti")
+    return out.drop("batch_id")
+
+
 def rolling_sum_scan(keep_first_ts: bool) -> Scan:
     """Running ``vc`` sum per ``id`` with the first or the current ``ts``."""
     def scan(rows: DataFrame, state: DataFrame | None):
