@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.page_lines import normal_lines, page_sketch, words
+from tidewater.llm.page_lines import normal_lines, page_key, words
 from tidewater.session import new_run_dir
 
 
@@ -27,7 +27,7 @@ def boilerplate_lines(docs: DataFrame, text_col: str = "text", host_col: str = "
     text = F.col("text")
     path = new_run_dir(spark, "page_lines")
     (docs.select(F.col(text_col).alias("text"), F.xxhash64(host_col).alias("host"))
-     .select("host", page_sketch(words(text)).alias("page"),
+     .select("host", page_key(words(text)).alias("page"),
              F.transform(normal_lines(text), lambda line: F.xxhash64(line)).alias("lines"))
      .write.parquet(path))
     pages = spark.read.schema("host long, page long, lines array<long>").parquet(path)

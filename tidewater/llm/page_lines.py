@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\x0b\x0c\r"
 LONG_WORD = 8
+# Hashes are ordered by their bits after an exclusive or with one of these.
+_ORDERS = (0, -0x61C8864680B583EB, 0x3C6EF372FE94F82A)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,6 +30,27 @@ def normal_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(folded, "\n"), F.trim), lambda line: line != "")
 
 
+def marks(some_words: Column, size: int) -> Column:
+    """``size`` hashes of word pairs, which near copies of a text mostly share.
+
+    Each is the smallest hash under an order of its own.  Unrelated texts often
+    have one word in common, but rarely all of several pairs.  No words give nulls.
+    """
+    def pairs(ws):
+        return F.transform(ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1)))
+
+    def smallest(hashes):
+        return F.array(*[F.array_min(F.transform(hashes, lambda h, o=order: h.bitwiseXOR(F.lit(o)))
+                                     if order else hashes) for order in _ORDERS[:size]])
+
+    return let(let(some_words, pairs), smallest)
+
+
+def page_key(page_words: Column) -> Column:
+    """A number that copies and most near copies of a page share, and no other page."""
+    return F.xxhash64(marks(page_words, 3))
+
+
 def page_sketch(page_words: Column) -> Column:
     """One number that copies and near copies of a page nearly always share.
 
