@@ -4,8 +4,8 @@ Everything here is Spark functions; no Python runs on the executors.
 
 A line that many different documents of one host carry is navigation, a notice
 or a template.  Such lines are taken out, and a document with too little left
-is rejected.  Copies and near copies of one text count as one document, so
-that a page copied a thousand times doesn't condemn its own lines.
+is rejected.  Documents are told apart by their words outside the line, so that
+a page copied a thousand times doesn't condemn its own lines.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.page_lines import BLANKS, let, normal_lines, page_sketch, words
+from tidewater.llm.page_lines import BLANKS, let, marks, normal_lines, words
 from tidewater.session import new_run_dir
 
 SYMBOLS = "[#*$%&|<>]"
@@ -56,6 +56,29 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
 
 
+def placed_lines(host: Column, text: Column) -> Column:
+    """``line, chars, page`` of every line: its hash, its length, and a key of
+    the words outside it, which copies and most near copies of a page share."""
+    def others(lines, k):
+        """The smallest mark outside a line: most have ``first``, its own line has ``rest``."""
+        first = F.array_min(F.transform(lines, lambda x: F.struct(
+            x["marks"][k].alias("mark"), x["line"].alias("line"))))
+        return let(first, lambda f: F.struct(f.alias("first"), F.array_min(F.transform(
+            F.filter(lines, lambda x: x["line"] != f["line"]), lambda x: x["marks"][k])).alias("rest")))
+
+    def keyed(lines):
+        def outside(x, o):
+            return F.when(x["line"] == o["first"]["line"], o["rest"]).otherwise(o["first"]["mark"])
+
+        return let(F.array(others(lines, 0), others(lines, 1)), lambda o: F.transform(
+            lines, lambda x: F.struct(x["line"].alias("line"), x["chars"].alias("chars"), F.xxhash64(
+                outside(x, o[0]), outside(x, o[1])).alias("page"))))
+
+    return let(F.transform(normal_lines(text), lambda line: F.struct(
+        F.xxhash64(host, line).alias("line"), F.length(line).alias("chars"),
+        marks(F.split(line, " "), 2).alias("marks"))), keyed)
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     host_col: str = "source", max_documents: int = 30,
                     min_left: float = 0.3) -> DataFrame:
@@ -77,8 +100,6 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.col(host_col).alias("host"),
                         row_key(id_col, host_col, text_col).alias("row_key"))
             .withColumn("words", words(text)))
-    hashed = F.transform(normal_lines(text), lambda line: F.struct(
-        F.xxhash64("host", line).alias("line"), F.length(line).alias("chars")))
     profiles = rows.select(
         "id", "row_key",
         F.size("words").cast("long").alias("n_words"),
@@ -86,14 +107,14 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
         repeated_lines(text).cast("long").alias("n_dup_lines"),
         let(F.col("words"), repeated_words).cast("long").alias("n_repeat_words"),
-        page_sketch(F.col("words")).alias("page"), hashed.alias("lines"))
+        placed_lines(F.col("host"), text).alias("lines"))
     # The texts are read once; the rest works on this small table.
     path = new_run_dir(spark, "document_profiles")
     profiles.write.parquet(path)
     profiles = spark.read.schema(profiles.schema).parquet(path)
 
-    lines = profiles.select("row_key", "page", F.posexplode("lines").alias("at", "l"))
-    common = (lines.select("l.line", "page").distinct().groupBy("line").count()
+    lines = profiles.select("row_key", F.posexplode("lines").alias("at", "l"))
+    common = (lines.select("l.line", "l.page").distinct().groupBy("line").count()
               .where(F.col("count") > max_documents).select("line"))
     removed = (lines.select("row_key", "at", "l.line", "l.chars").join(common, "line")
                .select("row_key", "at", "chars").distinct()  # repeated rows count once

@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = " \t\x0b\x0c\r"
-LONG_WORD = 8
 # Hashes are ordered by their bits after an exclusive or with one of these.
 _ORDERS = (0, -0x61C8864680B583EB, 0x3C6EF372FE94F82A)
 
@@ -49,16 +48,3 @@ def marks(some_words: Column, size: int) -> Column:
 def page_key(page_words: Column) -> Column:
     """A number that copies and most near copies of a page share, and no other page."""
     return F.xxhash64(marks(page_words, 3))
-
-
-def page_sketch(page_words: Column) -> Column:
-    """One number that copies and near copies of a page nearly always share.
-
-    It is the smallest hash among the long words.  Small edits rarely touch
-    that word, while unrelated pages rarely have it in common.
-    """
-    def smallest(chosen):
-        return F.array_min(F.transform(chosen, lambda w: F.xxhash64(w)))
-
-    return F.coalesce(smallest(F.filter(page_words, lambda w: F.length(w) >= LONG_WORD)),
-                      smallest(page_words), F.lit(0))
