@@ -66,9 +66,9 @@ def secret_scan(spark: SparkSession, base: str) -> DataFrame:
 
 
 def piece_sampling(spark: SparkSession, base: str) -> DataFrame:
-    """Every document as a sampled sequence of pieces."""
+    """Every document as a sampled sequence of pieces, and whether they decode to it."""
     docs, model = read_table(spark, base, "documents"), tokenizer_file("piece_bpe_32k.model")
-    return encode_pieces(docs, model, dropout=0.1, seed=1)
+    return encode_pieces(docs, model, dropout=0.1, seed=1, exact_col="exact")
 
 
 def near_copy_join(spark: SparkSession, base: str) -> DataFrame:

@@ -20,7 +20,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from tidewater.llm.text_batches import bounded, texts_of
 
@@ -48,7 +48,9 @@ class PieceVocabulary:
         order = sorted(own, key=lambda i: (-model.get_score(i), i))
         self.rank = np.full(len(self.pieces), _NONE, np.int32)
         self.rank[order] = np.arange(len(order))
-        self._bytes = {self.byte_ids[b]: b for b in range(256)}
+        self._bytes = [p.replace(SPACE, " ").encode() for p in self.pieces]
+        for b, i in enumerate(self.byte_ids):
+            self._bytes[i] = bytes([b])
 
     @cached_property
     def merges(self) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +94,8 @@ class PieceVocabulary:
 
     def decode(self, ids) -> str:
         """The exact text that was encoded."""
-        out = bytearray()
-        for i in ids:
-            byte = self._bytes.get(int(i))
-            out += bytes([byte]) if byte is not None else \
-                self.pieces[i].replace(SPACE, " ").encode()
-        return out[1:].decode()  # without the space before every text
+        # Without the space before every text.
+        return b"".join(map(self._bytes.__getitem__, ids))[1:].decode()
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -107,11 +105,22 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _dropped(keys: np.ndarray, spots: np.ndarray, pairs: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether each candidate merge is skipped: its place, where its halves meet, and its pair."""
+    limit = np.uint64(int(dropout * 2.0 ** 64 * (1 - 2.0 ** -53)))
+    return _mix(_mix(keys ^ spots) + pairs.astype(np.uint64)) < limit
+
+
+def _spots(at: np.ndarray, then: np.ndarray) -> np.ndarray:
+    return (at.astype(np.uint64) << np.uint64(32)) | then.astype(np.uint64)
+
+
 def merge_words(vocabulary: PieceVocabulary, words: list[str], keys: np.ndarray,
-                dropout: float) -> tuple[np.ndarray, np.ndarray]:
+                dropout: float, done: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all words in a row, and how many each word has.
 
-    ``keys`` holds one dropout key per word.
+    ``keys`` holds one dropout key per word.  ``done`` collects the merges made,
+    as arrays of word numbers, places and pairs.
     """
     flat, sizes = vocabulary.symbols(words)
     begins = np.cumsum(sizes) - sizes
@@ -127,17 +136,19 @@ def merge_words(vocabulary: PieceVocabulary, words: list[str], keys: np.ndarray,
         places = (begins[rows][:, None] + np.arange(width))[inside]
         matrix = np.full((len(rows), width), -1, np.int32)
         matrix[inside] = flat[places]
-        merged[places] = _merge_matrix(vocabulary, matrix, keys[rows], dropout)[inside]
+        merged[places] = _merge_matrix(vocabulary, matrix, keys[rows], dropout, rows,
+                                       done)[inside]
         start = stop
     kept = np.concatenate([[0], np.cumsum(merged >= 0)])
     return merged[merged >= 0], kept[begins + sizes] - kept[begins]
 
 
-def _merge_matrix(vocabulary, matrix: np.ndarray, keys: np.ndarray, dropout: float) -> np.ndarray:
+def _merge_matrix(vocabulary, matrix: np.ndarray, keys: np.ndarray, dropout: float,
+                  numbers: np.ndarray, done: list | None) -> np.ndarray:
     """Rows of symbols, -1 behind their end and where a symbol was merged away."""
     pair_keys, wholes = vocabulary.merges
     n, width = matrix.shape
-    size, limit = len(vocabulary.pieces), np.uint64(int(dropout * 2.0 ** 64 * (1 - 2.0 ** -53)))
+    size = len(vocabulary.pieces)
     following = np.tile(np.arange(1, width + 1, dtype=np.int32), (n, 1))
     before = following - 2
     rank = np.full((n, width), _NONE, np.int32)
@@ -150,9 +161,7 @@ def _merge_matrix(vocabulary, matrix: np.ndarray, keys: np.ndarray, dropout: flo
         place = np.minimum(np.searchsorted(pair_keys, key), len(pair_keys) - 1)
         ok = (right >= 0) & (pair_keys[place] == key)
         if dropout > 0:
-            # A candidate is its place, where its halves meet, and its pair.
-            spot = (at.astype(np.uint64) << np.uint64(32)) | then.astype(np.uint64)
-            ok &= _mix(_mix(keys[rows] ^ spot) + key.astype(np.uint64)) >= limit
+            ok &= ~_dropped(keys[rows], _spots(at, then), key, dropout)
         rank[rows, at] = np.where(ok, vocabulary.rank[wholes[place]], _NONE)
 
     rows, at = np.nonzero(matrix >= 0)
@@ -168,6 +177,8 @@ def _merge_matrix(vocabulary, matrix: np.ndarray, keys: np.ndarray, dropout: flo
             break
         then = following[active, at]
         key = matrix[active, at].astype(np.int64) * size + matrix[active, then]
+        if done is not None:
+            done.append((numbers[active], _spots(at, then), key))
         matrix[active, at] = wholes[np.searchsorted(pair_keys, key)]
         matrix[active, then], rank[active, then] = -1, _NONE
         after = following[active, then]
@@ -181,45 +192,66 @@ def _merge_matrix(vocabulary, matrix: np.ndarray, keys: np.ndarray, dropout: flo
     return matrix
 
 
-def sample_pieces(vocabulary: PieceVocabulary, texts: list[str], variants: list[int],
-                  dropout: float, seed: int) -> list[np.ndarray]:
-    """Piece ids of each text; ``variants`` chooses among segmentations.
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row."""
+    return np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
-    Each distinct word is merged once for each variant.
+
+def sample_pieces(vocabulary: PieceVocabulary, texts: list[str], keys: list[int],
+                  dropout: float, block: int = 1 << 18) -> list[np.ndarray]:
+    """Piece ids of each text; every word is cut by its text's key and its place.
+
+    Each distinct word is merged once without dropout.  That result holds
+    wherever none of its merges is skipped; all other words are merged anew.
     """
-    import xxhash
-
-    numbers: dict[int, dict[str, int]] = {v: defaultdict(count().__next__) for v in set(variants)}
-    split = [np.fromiter(map(numbers[v].__getitem__, _WORD.findall(f" {t}") if t else ()), np.int64)
-             for t, v in zip(texts, variants, strict=True)]
-    pools = {}
-    for variant, known in numbers.items():
-        words, key = list(known), xxhash.xxh64_intdigest(f"{seed} {variant}")
-        keys = np.fromiter((xxhash.xxh64_intdigest(w, key) for w in words), np.uint64, len(words))
-        pool, sizes = merge_words(vocabulary, words, keys, dropout)
-        pools[variant] = pool, sizes, np.cumsum(sizes) - sizes
-    result = []
-    for own, variant in zip(split, variants, strict=True):
-        pool, sizes, begins = pools[variant]
-        length = sizes[own]
-        at = np.repeat(begins[own] - (np.cumsum(length) - length), length)
-        result.append(pool[at + np.arange(len(at))])
-    return result
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    split = [np.fromiter(map(numbers.__getitem__, _WORD.findall(f" {t}") if t else ()), np.int64)
+             for t in texts]
+    words, done = list(numbers), []
+    pool, sizes = merge_words(vocabulary, words, np.zeros(len(words), np.uint64), 0.0, done)
+    begins = np.cumsum(sizes) - sizes
+    made, spots, pairs = map(np.concatenate, zip(*done)) if done else np.zeros((3, 0), np.int64)
+    order = np.argsort(made, kind="stable")
+    spots, pairs = spots[order].astype(np.uint64), pairs[order]
+    merges = np.bincount(made.astype(np.int64), minlength=len(words))
+    first = np.cumsum(merges) - merges
+
+    lengths = np.array([len(x) for x in split], np.int64)
+    every = np.concatenate([np.zeros(0, np.int64), *split])
+    place = _mix(_ranges(np.zeros(len(split), np.int64), lengths).astype(np.uint64) + np.uint64(1))
+    every_key = _mix(np.repeat(np.array(keys, np.uint64), lengths) ^ place)
+    pieces, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(every), block):
+        own, own_keys = every[start:start + block], every_key[start:start + block]
+        again = np.zeros(0, np.int64)
+        if dropout > 0:
+            at, word = _ranges(first[own], merges[own]), np.repeat(np.arange(len(own)), merges[own])
+            again = np.unique(word[_dropped(own_keys[word], spots[at], pairs[at], dropout)])
+        new, new_sizes = merge_words(vocabulary, [words[i] for i in own[again].tolist()],
+                                     own_keys[again], dropout)
+        source, length = begins[own], sizes[own]
+        source[again], length[again] = len(pool) + np.cumsum(new_sizes) - new_sizes, new_sizes
+        pieces.append(np.concatenate([pool, new])[_ranges(source, length)])
+        counts.append(length)
+    ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))])[np.cumsum(lengths)]
+    return np.split(np.concatenate(pieces), ends[:-1]) if texts else []
 
 
 def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0,
-                  variants: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text",
+                  exact_col: str | None = None) -> DataFrame:
     """``id, pieces`` for every row: piece ids that decode to the exact text.
 
-    Each document draws one of ``variants`` dropout keys by a hash of its text,
-    so that a word is cut in several ways across the corpus; change ``seed``
-    between passes over the data for more.  A null text gives null pieces, an
-    empty text none; repeated rows are cut alike.
+    Every word of every document is cut on its own, by a hash of the id, the
+    text, the word's place and ``seed``.  A null text gives null pieces, an
+    empty text none; repeated rows are cut alike.  ``exact_col`` adds whether
+    the pieces, decoded again, are the text.
     """
     with open(model_path, "rb") as f:
         shipped = docs.sparkSession.sparkContext.broadcast(f.read())
     schema = StructType([StructField(id_col, docs.schema[id_col].dataType),
-                         StructField("pieces", ArrayType(IntegerType()))])
+                         StructField("pieces", ArrayType(IntegerType())),
+                         *([StructField(exact_col, BooleanType())] if exact_col else [])])
 
     def encode(batches):
         import xxhash
@@ -227,14 +259,19 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
         vocabulary = PieceVocabulary(shipped.value)
         for batch in bounded(batches, text_col, 12 << 20):
             texts = texts_of(batch, text_col).to_pylist()
-            drawn = [xxhash.xxh64_intdigest(t.encode(), seed) % variants for t in texts]
-            pieces = sample_pieces(vocabulary, texts, drawn, dropout, seed)
+            keys = [xxhash.xxh64_intdigest(t.encode(), xxhash.xxh64_intdigest(repr(i), seed))
+                    for i, t in zip(batch.column(0).to_pylist(), texts, strict=True)]
+            pieces = sample_pieces(vocabulary, texts, keys, dropout)
             ends = np.cumsum([0, *map(len, pieces)])
             missing = batch.column(text_col).is_null()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(
-                    pa.array(ends, pa.int32()), pa.array(np.concatenate(pieces), pa.int32()),
-                    mask=missing)], [id_col, "pieces"])
+            columns = [batch.column(0), pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(np.concatenate(pieces), pa.int32()),
+                mask=missing)]
+            if exact_col:
+                exact = [vocabulary.decode(p.tolist()) == t
+                         for p, t in zip(pieces, texts, strict=True)]
+                columns.append(pa.array(exact, pa.bool_(), mask=missing.to_numpy(False)))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(encode, schema)
 
