@@ -26,13 +26,12 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_RANDOM_CHARS = 20
 MAX_CHARS_PER_TOKEN = 2.2
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_CHARS)
-# Digests of the usual lengths, UUIDs, plain numbers with separators, and
-# paths or names made of words.
+# Digests of the usual lengths, UUIDs, and plain numbers with separators.
+# Names made of words need no pattern: the vocabulary has long tokens for them.
 _KNOWN = re.compile(
-    r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
-    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-    r"|[0-9+/_=-]+"
-    r"|(?:[/_=+-]*(?:[A-Z]?[a-z]{3,}|[A-Z]{3,}|[0-9]{1,4}(?![0-9])))+[/_=+-]*", re.IGNORECASE)
+    r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
+    r"|(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+    r"|[0-9+/_=-]+")
 # How the vocabulary's texts are cut before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -59,7 +58,7 @@ def find_random(text: str, encoding, taken: list[tuple[str, int, int]],
     found = []
     for m in _CANDIDATE.finditer(text):
         word = m[0]
-        if word.isalpha() or _KNOWN.fullmatch(word):
+        if _KNOWN.fullmatch(word):
             continue
         if any(start < m.end() and m.start() < end for _, start, end in taken):
             continue
