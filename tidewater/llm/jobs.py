@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.boilerplate import drop_boilerplate
 from tidewater.llm.chat_repair import format_conversations
 from tidewater.llm.decontamination import find_benchmark_passages
+from tidewater.llm.filter_audit import audit_filters
 from tidewater.llm.line_quality import judge_documents
 from tidewater.llm.near_copies import near_copy_groups
 from tidewater.llm.personal_data import find_personal_data, train_tagger
@@ -19,6 +20,8 @@ from tidewater.llm.secret_scan import scan_secrets
 from tidewater.llm.spans import count_kind, joined, rule_digest
 from tidewater.llm.token_counts import count_tokens
 from tidewater.llm.token_files import read_token_digests, write_token_files
+from tidewater.llm.toxicity import score_toxicity, train_toxicity
+from tidewater.llm.vector_clusters import cluster_vectors
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
 
@@ -94,3 +97,22 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *[count_kind(k).alias(f"n_{k}") for k in
                                     ("email", "ip", "card", "phone")],
                         rule_digest().alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def vector_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding's cluster, with its distance and the clusters' inertia."""
+    return cluster_vectors(read_table(spark, base, "embeddings"), k=40, rounds=5)
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How likely every document is toxic; a quarter of the ids is never learned from."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order."""
+    return audit_filters(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
