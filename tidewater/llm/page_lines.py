@@ -26,7 +26,7 @@ def words(text: Column) -> Column:
 def normal_lines(text: Column) -> Column:
     """Lines in lower case with single blanks, without empty ones."""
     folded = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09\x0B-\x0D]+", " ")
-    return F.filter(F.transform(F.split(folded, "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(folded, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def marks(some_words: Column, size: int) -> Column:
