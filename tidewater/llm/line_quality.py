@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.page_lines import BLANKS, let, marks, normal_lines, words
+from tidewater.llm.page_lines import BLANKS, MARKS, let, marks, normal_lines, words
 from tidewater.session import new_run_dir
 
 SYMBOLS = "[#*$%&|<>]"
@@ -59,24 +59,28 @@ def repeated_lines(text: Column) -> Column:
 def placed_lines(host: Column, text: Column) -> Column:
     """``line, chars, page`` of every line: its hash, its length, and a key of
     the words outside it, which copies and most near copies of a page share."""
-    def others(lines, k):
-        """The smallest mark outside a line: most have ``first``, its own line has ``rest``."""
-        first = F.array_min(F.transform(lines, lambda x: F.struct(
-            x["marks"][k].alias("mark"), x["line"].alias("line"))))
-        return let(first, lambda f: F.struct(f.alias("first"), F.array_min(F.transform(
-            F.filter(lines, lambda x: x["line"] != f["line"]), lambda x: x["marks"][k])).alias("rest")))
-
-    def keyed(lines):
-        def outside(x, o):
-            return F.when(x["line"] == o["first"]["line"], o["rest"]).otherwise(o["first"]["mark"])
-
-        return let(F.array(others(lines, 0), others(lines, 1)), lambda o: F.transform(
-            lines, lambda x: F.struct(x["line"].alias("line"), x["chars"].alias("chars"), F.xxhash64(
-                outside(x, o[0]), outside(x, o[1])).alias("page"))))
-
-    return let(F.transform(normal_lines(text), lambda line: F.struct(
+    def smallest_first(lines):
+        """The marks of all lines in order, each with its line, and once only."""
+        placed = F.flatten(F.transform(lines, lambda x: F.transform(
+            x["marks"], lambda m: F.struct(m.alias("mark"), x["line"].alias("line")))))
+        return let(F.sort_array(placed), lambda ordered: F.filter(
+            ordered, lambda x, i: ~x["mark"].eqNullSafe(F.get(ordered, i - 1)["mark"])))
+
+    def keyed(lines, ordered, first):
+        def outside(line):
+            # Few lines hold one of the page's first marks; the others share them.
+            return F.when(F.exists(first, lambda f: f["line"] == line), F.slice(
+                F.filter(ordered, lambda x: x["line"] != line), 1, MARKS)).otherwise(first)
+
+        return F.transform(lines, lambda x: F.struct(
+            x["line"].alias("line"), x["chars"].alias("chars"),
+            F.xxhash64(F.transform(outside(x["line"]), lambda f: f["mark"])).alias("page")))
+
+    lines = F.transform(normal_lines(text), lambda line: F.struct(
         F.xxhash64(host, line).alias("line"), F.length(line).alias("chars"),
-        marks(F.split(line, " "), 2).alias("marks"))), keyed)
+        marks(F.split(line, " ")).alias("marks")))
+    return let(lines, lambda ls: let(smallest_first(ls), lambda ordered: let(
+        F.slice(ordered, 1, MARKS), lambda first: keyed(ls, ordered, first))))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = " \t\x0b\x0c\r"
-# Hashes are ordered by their bits after an exclusive or with one of these.
-_ORDERS = (0, -0x61C8864680B583EB, 0x3C6EF372FE94F82A)
+# Hashes that stand for a page.  With fewer, many pages of one template look alike.
+MARKS = 6
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,22 +29,19 @@ def normal_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(folded, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def marks(some_words: Column, size: int) -> Column:
-    """``size`` hashes of word pairs, which near copies of a text mostly share.
+def marks(some_words: Column, size: int = MARKS) -> Column:
+    """The ``size`` smallest hashes of word pairs, which near copies of a text mostly share.
 
-    Each is the smallest hash under an order of its own.  Unrelated texts often
-    have one word in common, but rarely all of several pairs.  No words give nulls.
+    Unrelated texts may have some pairs in common, but hardly all of these.
     """
-    def pairs(ws):
-        return F.transform(ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1)))
-
-    def smallest(hashes):
-        return F.array(*[F.array_min(F.transform(hashes, lambda h, o=order: h.bitwiseXOR(F.lit(o)))
-                                     if order else hashes) for order in _ORDERS[:size]])
-
-    return let(let(some_words, pairs), smallest)
+    hashes = let(some_words, lambda ws: F.transform(ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1))))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, size)
 
 
 def page_key(page_words: Column) -> Column:
-    """A number that copies and most near copies of a page share, and no other page."""
-    return F.xxhash64(marks(page_words, 3))
+    """A number that copies of a page share, and most near copies.
+
+    Pages that have only a template in common get different numbers, unless
+    none of their own word pairs is among the smallest hashes.
+    """
+    return F.xxhash64(marks(page_words))
