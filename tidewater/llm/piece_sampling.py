@@ -7,7 +7,8 @@ every run; another key gives others.  Without dropout the pieces are those of
 the model's own encoder.
 
 The agenda of merges is worked off for many words at once: all words are rows
-of one matrix, and each step applies every row's best remaining merge.
+of one matrix, and each step applies every row's best remaining merge.  Words of
+thousands of letters get a heap of their own instead.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from functools import cached_property
+from heapq import heapify, heappop, heappush
 from itertools import count
 
 import numpy as np
@@ -28,6 +30,8 @@ SPACE = "▁"  # how the vocabulary writes a space
 # Merges never reach from a word into the spaces after it, nor across lines.
 _WORD = re.compile(r" *[^ \n]+| +|\n")
 _NONE = np.int32(1 << 30)
+_ALL = (1 << 64) - 1
+LONG_WORD = 2000  # symbols; longer words are merged one at a time
 
 
 class PieceVocabulary:
@@ -64,6 +68,12 @@ class PieceVocabulary:
         keys, wholes = np.array(sorted(pairs), np.int64).T
         return keys, wholes.astype(np.int32)
 
+    @cached_property
+    def merge_of(self) -> dict[int, int]:
+        """The piece that each key of :attr:`merges` forms."""
+        keys, wholes = self.merges
+        return dict(zip(keys.tolist(), wholes.tolist(), strict=True))
+
     @cached_property
     def _of_char(self) -> np.ndarray:
         """Piece of every single character by code point, -1 for none."""
@@ -105,6 +115,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _mix_one(x: int) -> int:
+    """:func:`_mix` of one Python number."""
+    x = ((x ^ (x >> 30)) * 0xBF58476D1CE4E5B9) & _ALL
+    x = ((x ^ (x >> 27)) * 0x94D049BB133111EB) & _ALL
+    return x ^ (x >> 31)
+
+
 def _dropped(keys: np.ndarray, spots: np.ndarray, pairs: np.ndarray, dropout: float) -> np.ndarray:
     """Whether each candidate merge is skipped: its place, where its halves meet, and its pair."""
     limit = np.uint64(int(dropout * 2.0 ** 64 * (1 - 2.0 ** -53)))
@@ -115,6 +132,47 @@ def _spots(at: np.ndarray, then: np.ndarray) -> np.ndarray:
     return (at.astype(np.uint64) << np.uint64(32)) | then.astype(np.uint64)
 
 
+def merge_long_word(vocabulary: PieceVocabulary, symbols: np.ndarray, key: int,
+                    dropout: float) -> tuple[np.ndarray, list[int], list[int]]:
+    """One word merged with a heap as its agenda, so that its length hardly matters.
+
+    Returns the symbols, -1 where one was merged away, and the places and pairs
+    of the merges made.
+    """
+    merge_of, rank = vocabulary.merge_of, vocabulary.rank.tolist()
+    pieces, size, width = symbols.tolist(), len(vocabulary.pieces), len(symbols)
+    following, before = list(range(1, width + 1)), list(range(-1, width - 1))
+    limit = int(dropout * 2.0 ** 64 * (1 - 2.0 ** -53))
+
+    def candidate(at):
+        """The merge of the symbol ``at`` with the one after it, unless it is skipped."""
+        then = following[at]
+        if then < width:
+            pair = pieces[at] * size + pieces[then]
+            whole, spot = merge_of.get(pair), at << 32 | then
+            if whole is not None and (not limit or _mix_one((_mix_one(key ^ spot) + pair) & _ALL) >= limit):
+                return rank[whole], at, then, pair
+        return None
+
+    agenda = [c for c in map(candidate, range(width)) if c]
+    heapify(agenda)
+    spots, pairs = [], []
+    while agenda:
+        _, at, then, pair = heappop(agenda)
+        if pieces[at] < 0 or following[at] != then or pieces[at] * size + pieces[then] != pair:
+            continue  # one of its symbols has changed since
+        pieces[at], pieces[then], after = merge_of[pair], -1, following[then]
+        spots.append(at << 32 | then)
+        pairs.append(pair)
+        following[at] = after
+        if after < width:
+            before[after] = at
+        for place in (at, before[at]):
+            if place >= 0 and (new := candidate(place)):
+                heappush(agenda, new)
+    return np.array(pieces, np.int32), spots, pairs
+
+
 def merge_words(vocabulary: PieceVocabulary, words: list[str], keys: np.ndarray,
                 dropout: float, done: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all words in a row, and how many each word has.
@@ -126,10 +184,16 @@ def merge_words(vocabulary: PieceVocabulary, words: list[str], keys: np.ndarray,
     begins = np.cumsum(sizes) - sizes
     merged, order, start = np.full(len(flat), -1, np.int32), np.argsort(sizes, kind="stable"), 0
     ordered = sizes[order]
-    while start < len(order):
+    long_from = int(np.searchsorted(ordered, LONG_WORD, "right"))
+    for word in order[long_from:].tolist():
+        inside = slice(begins[word], begins[word] + sizes[word])
+        merged[inside], spots, pairs = merge_long_word(vocabulary, flat[inside], int(keys[word]), dropout)
+        if done is not None:
+            done.append((np.full(len(spots), word), np.array(spots, np.uint64), np.array(pairs, np.int64)))
+    while start < long_from:
         # Rows of similar length share a matrix of bounded size.
         width = max(8, int(ordered[start] * 1.25))
-        stop = min(int(np.searchsorted(ordered, width, "right")),
+        stop = min(int(np.searchsorted(ordered, width, "right")), long_from,
                    start + max(1, (1 << 20) // width))
         rows, width = order[start:stop], int(ordered[stop - 1])
         inside = np.arange(width) < sizes[rows][:, None]
@@ -257,7 +321,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
         import xxhash
 
         vocabulary = PieceVocabulary(shipped.value)
-        for batch in bounded(batches, text_col, 12 << 20):
+        for batch in bounded(batches, text_col, 1 << 20):
             texts = texts_of(batch, text_col).to_pylist()
             keys = [xxhash.xxh64_intdigest(t.encode(), xxhash.xxh64_intdigest(repr(i), seed))
                     for i, t in zip(batch.column(0).to_pylist(), texts, strict=True)]
