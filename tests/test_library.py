@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import custom, windows
 from tidewater.operators.readings import event_time
-from tidewater.plans.stream_jobs import event_time_contents_stream, sessions_stream
 from tidewater.sinks import jdbc, kafka
 from tidewater.sinks.files import finish
 from tidewater.sources.lines import read_text_lines
@@ -91,34 +90,3 @@ def test_merge_statements():
     assert "WHEN NOT MATCHED THEN INSERT (id, ts, vc) VALUES (s.id, s.ts, s.vc)" in ansi
     mysql = jdbc.merge_statement("users", "users_staging", ["id"], ["id", "name"], "mysql")
     assert mysql.endswith("ON DUPLICATE KEY UPDATE name = VALUES(name)")
-
-
-def test_event_time_streams_close_windows_and_sessions(spark, tmp_path):
-    # Readings made up for the test, arriving out of event-time order.
-    rows = [(i + 1, "s1", t, t) for i, t in enumerate([1, 7, 2, 8, 3, 9, 4, 13, 40])]
-    src = tmp_path / "src"
-    for i, r in enumerate(rows):
-        spark.createDataFrame([r], "seq long, id string, ts long, vc int") \
-            .write.parquet(str(src / f"f{i:02d}"))
-        # The file source takes files oldest first; distinct times fix the order.
-        for f in (src / f"f{i:02d}").iterdir():
-            os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
-    landing = str(src / "*")
-    schema = "seq long, id string, ts long, vc int"
-    from pyspark.sql.types import StructType
-    schema = StructType.fromDDL(schema)
-    run = str(tmp_path / "contents")
-    finish(event_time_contents_stream(stream_files(spark, landing, schema,
-                                                   max_files_per_trigger=1), run))
-    windows_out = {r.window_start.second if r.window_start.minute == 0 else None:
-                   sorted(i.ts for i in r["items"])
-                   for r in spark.read.parquet(f"{run}/out").collect()}
-    # One reading per micro-batch.  The record-at-a-time rule keeps 1 and 2 in
-    # [0,5) and drops 3 and 4; a micro-batch watermark may lag one trigger
-    # behind and keep 3 as well, but never drops a reading the rule keeps.
-    assert windows_out[0] in ([1, 2], [1, 2, 3])
-    assert windows_out[5] == [7, 8, 9]
-    run = str(tmp_path / "sessions")
-    finish(sessions_stream(stream_files(spark, landing, schema, max_files_per_trigger=1), run))
-    got = sorted((r.session_start.second, r.cnt) for r in spark.read.parquet(f"{run}/out").collect())
-    assert got[0][0] == 1

@@ -25,13 +25,10 @@ BATCH = [
     (sensor_reports.sliding_top_n, sensor_reports.SLIDING_TOP_N_SQL),
     (sensor_reports.session_window, sensor_reports.SESSION_WINDOW_SQL),
     (sensor_reports.late_row_audit, sensor_reports.LATE_ROW_AUDIT_SQL),
-    (sensor_reports.event_time_contents_report, sensor_reports.EVENT_TIME_CONTENTS_SQL),
-    (sensor_reports.monotonic_event_time_contents,
-     sensor_reports.MONOTONIC_EVENT_TIME_CONTENTS_SQL),
+    (sensor_reports.late_window_corrections, sensor_reports.LATE_WINDOW_CORRECTIONS_SQL),
     (ingest_jobs.parse_rejects, ingest_jobs.PARSE_REJECTS_SQL),
     (ingest_jobs.merge_streams, ingest_jobs.MERGE_STREAMS_SQL),
     (broker_jobs.dedupe_kafka_records, broker_jobs.DEDUPE_KAFKA_RECORDS_SQL),
-    (broker_jobs.kafka_sliding_top_n, broker_jobs.KAFKA_SLIDING_TOP_N_SQL),
     (upsert_jobs.sensor_sql_to_jdbc_job, upsert_jobs.SENSOR_UPSERT_SQL),
     (upsert_jobs.user_upsert, upsert_jobs.USER_UPSERT_SQL),
     (sql_jobs.sql_view_select, sql_jobs.SQL_VIEW_SELECT_SQL),
@@ -39,7 +36,6 @@ BATCH = [
     (text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
     (text_jobs.word_count_final, text_jobs.WORD_COUNT_FINAL_SQL),
     (text_jobs.word_count_running, text_jobs.WORD_COUNT_RUNNING_SQL),
-    (stream_jobs.sliding_top_n_job, stream_jobs.SLIDING_TOP_N_JOB_SQL),
     (custom_jobs.custom_reduce, custom_jobs.CUSTOM_REDUCE_SQL),
     (custom_jobs.custom_window_process, custom_jobs.CUSTOM_WINDOW_PROCESS_SQL),
 ]
@@ -49,6 +45,8 @@ STREAMED = [
     (ingest_jobs.increment_lines_job, ingest_jobs.INCREMENT_LINES_SQL),
     (broker_jobs.kafka_readings_ingest, broker_jobs.KAFKA_READINGS_INGEST_SQL),
     (broker_jobs.kafka_source_job, broker_jobs.KAFKA_SOURCE_SQL),
+    (broker_jobs.kafka_sliding_top_n, broker_jobs.KAFKA_SLIDING_TOP_N_SQL),
+    (broker_jobs.kafka_level_alarm_job, broker_jobs.KAFKA_LEVEL_ALARM_SQL),
     (broker_jobs.kafka_sink_job, broker_jobs.KAFKA_SINK_SQL),
     (upsert_jobs.readings_upsert_stream, upsert_jobs.SENSOR_UPSERT_SQL),
     (stream_jobs.rolling_sum_first_ts_stream, sensor_reports.ROLLING_SUM_FIRST_TS_SQL),
@@ -57,6 +55,9 @@ STREAMED = [
     (stream_jobs.count_window_stream, sensor_reports.SLIDING_COUNT_WINDOW_SQL),
     (stream_jobs.word_count_job, text_jobs.WORD_COUNT_RUNNING_SQL),
     (stream_jobs.word_totals_stream, text_jobs.WORD_COUNT_FINAL_SQL),
+    (stream_jobs.sliding_top_n_job, stream_jobs.SLIDING_TOP_N_JOB_SQL),
+    (stream_jobs.event_time_contents_report, sensor_reports.EVENT_TIME_CONTENTS_SQL),
+    (stream_jobs.monotonic_event_time_contents, sensor_reports.MONOTONIC_EVENT_TIME_CONTENTS_SQL),
 ]
 
 # Columns whose wording is free-form text rather than data.

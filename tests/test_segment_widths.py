@@ -8,6 +8,7 @@ from tidewater.operators import alerts, count_windows, lateness, rolling, window
 from tidewater.operators.ordered import width_for_rows
 from tidewater.plans import broker_jobs, sensor_reports
 from tidewater.sources.tables import read_table
+from tidewater.streaming import closing_groups
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +40,10 @@ def test_tiny_segments(odd_readings, name):
     assert_same_rows(spark_rows(df), duck_rows(sql, data_dir("odd"), df.columns))
 
 
-def test_records_top_n_with_one_second_segments(spark):
+def test_records_top_n_with_one_second_segments(spark, monkeypatch):
     base = data_dir("odd")
-    df = broker_jobs.records_top_n(read_table(spark, base, "sensor_records"),
-                                   segment_micros=1_000_000)
+    monkeypatch.setattr(closing_groups, "width_for_rows", lambda *_: 1_000_000)
+    df = broker_jobs.kafka_sliding_top_n(spark, base)
     assert_same_rows(spark_rows(df), duck_rows(broker_jobs.KAFKA_SLIDING_TOP_N_SQL, base,
                                                 df.columns))
 

@@ -194,7 +194,7 @@ def test_broker_ingest_across_batches_counts_each_send_once(spark, tmp_path):
             finish(broker_jobs.ingest_records(
                 stream_files(spark, str(landing), schemas.KAFKA_RECORDS, max_files_per_trigger=1),
                 run))
-    got = read_batches(spark, f"{run}/readings")
+    got = broker_jobs.read_readings(spark, run)
     cols = ["partition", "offset", "id", "ts", "vc", "record_time"]
     assert_same_rows(spark_rows(got, cols),
                      duck_rows(broker_jobs.KAFKA_READINGS_INGEST_SQL, base, cols))
@@ -223,5 +223,5 @@ def test_broker_retry_in_a_later_batch_is_dropped(spark, tmp_path):
             stream_files(spark, str(landing), schemas.KAFKA_RECORDS, max_files_per_trigger=1),
             run))
     got = sorted((r.partition, r.offset, r.id) for r in
-                 read_batches(spark, f"{run}/readings").collect())
+                 broker_jobs.read_readings(spark, run).collect())
     assert got == [(0, 1, "s1"), (3, 2, "s2")]

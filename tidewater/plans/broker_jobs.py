@@ -7,25 +7,27 @@ records in exactly that schema, through a file stream in its place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import schemas
-from tidewater.operators import lateness, ranking
 from tidewater.operators.ingest import parse_reading_lines
-from tidewater.operators.ordered import width_for_rows
-from tidewater.operators.records import drop_retried, live_records, record_values
+from tidewater.operators.ordered import keyed_last_rows_state, width_for_rows
+from tidewater.operators.records import drop_retried, record_values
+from tidewater.plans import stream_jobs
 from tidewater.session import new_run_dir
 from tidewater.sinks import kafka as kafka_sink
-from tidewater.sinks.files import (finish, path_exists, read_batches, stream_foreach_batch,
+from tidewater.sinks.files import (batch_outputs, finish, read_batches, stream_foreach_batch,
                                    stream_to_table)
 from tidewater.sources.tables import read_table, stream_table
+from tidewater.streaming import carried_scans, closing_groups
+from tidewater.streaming.counted_sends import new_sends, standing
 
 TOPIC = "tank-levels"
-SEND_COLUMNS = ("topic", "key", "value", "timestamp")
-# A retried send repeats its original's producer time and is written again a
-# few records later; sends are remembered for this long in producer time.
-RETRY_HORIZON_SECONDS = 600
+# Arrival order of records: producer time, then partition, then offset.
+RECORD_ORDER = ("timestamp", "partition", "offset")
 
 
 def dedupe_kafka_records(spark: SparkSession, base: str) -> DataFrame:
@@ -49,69 +51,114 @@ def kafka_source_job(spark: SparkSession, base: str) -> DataFrame:
 
 # --- ingest job: counted records parsed into readings -----------------------
 
-def parsed_sends(batch: DataFrame, topic: str = TOPIC) -> DataFrame:
-    """Live records of ``topic``, one per send, with parsed reading fields."""
-    sends = drop_retried(live_records(batch, topic))
+def _parsed(sends: DataFrame) -> DataFrame:
     return parse_reading_lines(sends.withColumn("text", F.col("value").cast("string")), "text")
 
 
-def _unseen(sends: DataFrame, recent: DataFrame | None) -> DataFrame:
-    """Sends not counted before: drop those equal to a remembered send."""
-    if recent is None:
-        return sends
-    return sends.join(recent, on=[sends[c].eqNullSafe(recent[c]) for c in SEND_COLUMNS],
-                      how="left_anti")
+def ingest_records(records: DataFrame, run_dir: str, topic: str = TOPIC,
+                   available_now: bool = True):
+    """Stream records into ``<run_dir>/readings`` and ``<run_dir>/rejects``.
 
+    Each send counts once, by its smallest (partition, offset), whatever batch
+    that comes in; :func:`read_readings` leaves out records replaced since.
+    Outputs are written per batch with overwrite, so a replayed batch changes
+    nothing.
+    """
+    def readings(parsed: DataFrame) -> DataFrame:
+        return parsed.where(F.col("reason").isNull()).select(
+            "partition", "offset", "id", "ts", "vc", F.col("timestamp").alias("record_time"))
 
-def _remembered(recent: DataFrame | None, counted: DataFrame, horizon_seconds: int) -> DataFrame:
-    """Sends to remember after this batch: those within the horizon of the
-    latest producer time seen so far."""
-    sends = counted.select(*SEND_COLUMNS)
-    if recent is not None:
-        sends = recent.unionByName(sends)
-    latest = sends.agg(F.max("timestamp")).first()[0]
-    if latest is None:
-        return sends
-    cutoff = F.lit(latest) - F.expr(f"INTERVAL {int(horizon_seconds)} SECONDS")
-    return sends.filter(F.col("timestamp") >= cutoff)
+    def rejects(parsed: DataFrame) -> DataFrame:
+        return parsed.where(F.col("reason").isNotNull()).select(
+            "topic", "partition", "offset", "key", "value", "reason")
 
+    write = batch_outputs({"readings": (readings, f"{run_dir}/readings"),
+                           "rejects": (rejects, f"{run_dir}/rejects")},
+                          prepare=lambda batch, n: _parsed(new_sends(batch, n, run_dir, topic)))
+    return stream_foreach_batch(records, write, f"{run_dir}/checkpoint", available_now)
 
-def ingest_records(records: DataFrame, run_dir: str, topic: str = TOPIC,
-                   available_now: bool = True, horizon_seconds: int = RETRY_HORIZON_SECONDS):
-    """Stream records into ``<run_dir>/readings`` and ``<run_dir>/rejects``.
 
-    Retries inside a micro-batch are dropped exactly (smallest partition and
-    offset wins).  Counted sends within ``horizon_seconds`` of the latest
-    producer time are kept in ``<run_dir>/recent/version=<batch_id>``, so a
-    retry reaching a later batch is matched too.  Every output is written
-    per batch with overwrite, so a replayed batch changes nothing.
-    """
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = f"{run_dir}/recent/version={batch_id - 1}"
-        recent = spark.read.parquet(before) if batch_id > 0 and path_exists(spark, before) \
-            else None
-        counted = _unseen(parsed_sends(batch, topic), recent)
-        counted.persist()
-        try:
-            counted.filter(F.col("reason").isNull()).select(
-                "partition", "offset", "id", "ts", "vc", F.col("timestamp").alias("record_time")) \
-                .write.mode("overwrite").parquet(f"{run_dir}/readings/batch_id={batch_id}")
-            counted.filter(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "key", "value", "reason") \
-                .write.mode("overwrite").parquet(f"{run_dir}/rejects/batch_id={batch_id}")
-            _remembered(recent, counted, horizon_seconds) \
-                .write.mode("overwrite").parquet(f"{run_dir}/recent/version={batch_id}")
-        finally:
-            counted.unpersist()
-
-    return stream_foreach_batch(records, step, f"{run_dir}/checkpoint", available_now)
+def read_readings(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The readings that :func:`ingest_records` wrote and that still count."""
+    return standing(read_batches(spark, f"{run_dir}/readings"), run_dir)
+
+
+def _records_stream(spark: SparkSession, base: str) -> DataFrame:
+    return stream_table(spark, base, "sensor_records", schemas.KAFKA_RECORDS)
 
 
 def kafka_readings_ingest(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "kafka_readings_ingest")
-    finish(ingest_records(stream_table(spark, base, "sensor_records", schemas.KAFKA_RECORDS), run))
-    return read_batches(spark, f"{run}/readings")
+    finish(ingest_records(_records_stream(spark, base), run))
+    return read_readings(spark, run)
+
+
+# --- alarms: raised while a level stays high, cleared when it falls back ---------
+
+def level_alarm_scan(threshold: int = 10) -> carried_scans.Scan:
+    """Changes of each id's alarm.
+
+    An alarm is active exactly when the last two levels are high, so the last
+    three levels tell whether a reading raises or clears it, and no state runs
+    through all of an id's readings.
+    """
+    def scan(rows: DataFrame, state: DataFrame | None):
+        micros = F.unix_micros("at.timestamp")
+        last, after = keyed_last_rows_state(
+            rows, ["id"], F.col("vc"), size=3, order=["at"],
+            segment=F.floor(micros / F.lit(width_for_rows(rows, micros))), initial=state)
+
+        def high(back: int) -> Column:
+            return F.coalesce(F.get("items", F.size("items") - 1 - back) > threshold, F.lit(False))
+
+        event = (F.when(high(0) & high(1) & ~high(2), "raised")
+                 .when(~high(0) & high(1) & high(2), "cleared"))
+        return last.withColumn("event", event).where(F.col("event").isNotNull()).select(
+            "at.partition", "at.offset", "id", "event", "ts", "vc"), after
+    return scan
+
+
+def alarm_records(changes: DataFrame) -> DataFrame:
+    """Alarm changes as records keyed by sensor; the id tells repeats apart."""
+    return kafka_sink.as_records(
+        changes, F.to_json(F.struct("id", "event", "ts", "vc")),
+        F.concat_ws(":", "partition", "offset"), key=F.col("id"))
+
+
+def publish_alarms(records: DataFrame, run_dir: str, publish: Callable[[DataFrame, int], None],
+                   topic: str = TOPIC, threshold: int = 10, available_now: bool = True):
+    """Keep every sensor's alarm on a stream of records and publish its changes.
+
+    Changes are kept in ``<run_dir>/out``, and each batch's go to ``publish``.
+    A batch that runs again publishes the same records under the same ids.
+    Values that don't parse go to ``<run_dir>/rejects``.
+    """
+    def readings(batch: DataFrame, batch_id: int) -> DataFrame:
+        parsed = _parsed(new_sends(batch, batch_id, run_dir, topic))
+        (parsed.where(F.col("reason").isNotNull())
+         .select("topic", "partition", "offset", "key", "value", "reason")
+         .write.mode("overwrite").parquet(f"{run_dir}/rejects/batch_id={batch_id}"))
+        return parsed.where(F.col("reason").isNull()).select(
+            F.struct(*RECORD_ORDER).alias("at"), "partition", "offset", "id", "ts", "vc")
+
+    return carried_scans.continue_scan(
+        records, run_dir, level_alarm_scan(threshold), ["id"], order="at",
+        available_now=available_now, prepare=readings, standing=lambda rows: standing(rows, run_dir),
+        deliver=lambda changes, batch_id: publish(alarm_records(changes), batch_id))
+
+
+def kafka_level_alarm_job(spark: SparkSession, base: str) -> DataFrame:
+    """Alarm changes of all sensors.
+
+    Without a broker in reach, the alarm topic is a table in the sink schema.
+    """
+    run = new_run_dir(spark, "kafka_level_alarm_job")
+
+    def publish(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("overwrite").parquet(f"{run}/topic/batch_id={batch_id}")
+
+    finish(publish_alarms(_records_stream(spark, base), run, publish))
+    return carried_scans.read_results(spark, run, ["id"])
 
 
 # --- sink job: lines published as unkeyed records -----------------------------
@@ -149,32 +196,33 @@ def kafka_sink_job(spark: SparkSession, base: str) -> DataFrame:
 
 # --- top-N fed by records --------------------------------------------------------
 
-# Arrival order of records: producer time, then partition, then offset.
-RECORD_ORDER = ("timestamp", "partition", "offset")
-
+def records_top_n(records: DataFrame, run_dir: str, topic: str = TOPIC, n: int = 2,
+                  size: int = 10, slide: int = 5, delay: int = 3, available_now: bool = True):
+    """Top ``n`` levels per sliding window of a stream of records.
 
-def records_top_n(records: DataFrame, topic: str = TOPIC, n: int = 2, size: int = 10,
-                  slide: int = 5, delay: int = 3, segment_micros: int | None = None) -> DataFrame:
-    """Top ``n`` levels per sliding window of parsed records, late rows dropped.
-
-    The watermark before a reading is the largest ``ts`` among readings
-    earlier in arrival order, minus ``delay``.  Arrival order is cut into
-    segments of ``segment_micros`` of producer time for the running maximum;
-    by default the width follows the records' density.
+    Ranked rows go to ``<run_dir>/ranked`` once a window closes, and values that
+    don't parse to ``<run_dir>/rejects``.
     """
-    parsed = parsed_sends(records, topic).filter(F.col("reason").isNull())
-    readings = parsed.select(*RECORD_ORDER, "id", "ts", "vc").filter(F.col("vc").isNotNull())
-    if segment_micros is None:
-        segment_micros = width_for_rows(readings, F.unix_micros("timestamp"))
-    seg = F.floor(F.unix_micros("timestamp") / F.lit(segment_micros))
-    kept = lateness.kept_in_windows(readings, delay, size, slide, order=RECORD_ORDER,
-                                    segment=seg, dedupe=False)
-    counts = kept.groupBy("window_start", "window_end", "vc").agg(F.count(F.lit(1)).alias("cnt"))
-    return ranking.top_n(counts, n)
+    def readings(batch: DataFrame, batch_id: int) -> DataFrame:
+        sends = new_sends(batch, batch_id, run_dir, topic)
+        # The window of a send counted before has it already.
+        parsed = _parsed(sends.where(F.col("withdrawn_partition").isNull()))
+        (parsed.where(F.col("reason").isNotNull())
+         .select("topic", "partition", "offset", "key", "value", "reason")
+         .write.mode("overwrite").parquet(f"{run_dir}/rejects/batch_id={batch_id}"))
+        return parsed.where(F.col("reason").isNull()).select(*RECORD_ORDER, "id", "ts", "vc")
+
+    return closing_groups.close_groups(
+        records, run_dir, closing_groups.merge_counts(size, slide), stream_jobs.ranked_outputs(n),
+        delay, order=RECORD_ORDER, order_number=lambda: F.unix_micros("timestamp"),
+        drop_repeats=False, prepare=readings, available_now=available_now)
 
 
 def kafka_sliding_top_n(spark: SparkSession, base: str) -> DataFrame:
-    return records_top_n(read_table(spark, base, "sensor_records"))
+    run = new_run_dir(spark, "kafka_sliding_top_n")
+    finish(records_top_n(_records_stream(spark, base), run))
+    closing_groups.close_rest(spark, run, stream_jobs.ranked_outputs())
+    return read_batches(spark, f"{run}/ranked")
 
 
 # DuckDB statements stating the same results.
@@ -216,3 +264,11 @@ FROM k QUALIFY rnk <= 2
 """
 
 KAFKA_SINK_SQL = "SELECT line_id AS record_id, value FROM sensor_lines"
+
+KAFKA_LEVEL_ALARM_SQL = _COUNTED_RECORDS_SQL + """,
+l AS (SELECT *, vc > 10 AS h0,
+             coalesce(lag(vc) OVER o > 10, false) AS h1, coalesce(lag(vc, 2) OVER o > 10, false) AS h2
+      FROM v WINDOW o AS (PARTITION BY id ORDER BY timestamp, partition, "offset"))
+SELECT partition, "offset", id, CASE WHEN h0 THEN 'raised' ELSE 'cleared' END AS event, ts, vc
+FROM l WHERE h1 AND h0 <> h2
+"""

@@ -134,21 +134,20 @@ def late_row_audit(spark: SparkSession, base: str) -> DataFrame:
     return late.select("seq", "id", "ts", "window_start", "window_end", "watermark_ts")
 
 
-def _event_time_contents(spark: SparkSession, base: str, delay: int) -> DataFrame:
-    kept = lateness.kept_in_windows(readings(spark, base).select(*READING_COLUMNS),
-                                    delay, CONTENTS_SIZE)
-    grouped = kept.groupBy("id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sort_array(F.collect_list(count_windows.reading_item())).alias("items"))
-    return _with_window_report(grouped)
+def late_window_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Window totals that a stream has emitted too early, and what they should be.
 
-
-def event_time_contents_report(spark: SparkSession, base: str) -> DataFrame:
-    return _event_time_contents(spark, base, DISORDER_SECONDS)
-
-
-def monotonic_event_time_contents(spark: SparkSession, base: str) -> DataFrame:
-    return _event_time_contents(spark, base, 0)
+    One row per id and window with late readings: count and level sum without
+    them, as emitted when the window closed, and over all readings.
+    """
+    rows = lateness.with_watermark_before(
+        readings(spark, base).select(*READING_COLUMNS).where(event_time("ts").isNotNull()),
+        DISORDER_SECONDS)
+    in_time = ~lateness.is_late(F.col("window_end"), F.col("watermark_ts"))
+    level = F.col("vc").cast("bigint")
+    return lateness.assign_windows(rows, CONTENTS_SIZE).groupBy("id", "window_start", "window_end").agg(
+        F.count_if(in_time).alias("emitted_cnt"), F.sum(F.when(in_time, level)).alias("emitted_vc_sum"),
+        F.count("*").alias("cnt"), F.sum(level).alias("vc_sum")).where("emitted_cnt < cnt")
 
 
 # DuckDB statements that state the same results directly over the tables
@@ -301,6 +300,18 @@ GROUP BY id, ws
 """
 
 
+LATE_WINDOW_CORRECTIONS_SQL = f"""
+WITH r AS ({_READINGS_SQL} WHERE ts IS NOT NULL),
+m AS (SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm,
+             CAST(floor(ts / 5.0) AS BIGINT) * 5 AS ws FROM r),
+l AS (SELECT *, coalesce(ws + 5 <= wm, false) AS late FROM m)
+SELECT id, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 5) * 1000000) AS window_end,
+       count(*) FILTER (NOT late) AS emitted_cnt,
+       CAST(sum(vc) FILTER (NOT late) AS BIGINT) AS emitted_vc_sum,
+       count(*) AS cnt, CAST(sum(vc) AS BIGINT) AS vc_sum
+FROM l GROUP BY id, ws HAVING bool_or(late)
+"""
+
 EVENT_TIME_CONTENTS_SQL = _event_time_contents_sql(DISORDER_SECONDS)
 MONOTONIC_EVENT_TIME_CONTENTS_SQL = _event_time_contents_sql(0)
 

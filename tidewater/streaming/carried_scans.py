@@ -40,13 +40,21 @@ def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[str],
-                  order: str = "seq", drop_repeats: bool = True, available_now: bool = True):
+                  order: str = "seq", drop_repeats: bool = True, available_now: bool = True,
+                  prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+                  standing: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                  deliver: Callable[[DataFrame, int], None] | None = None):
     """Run ``scan(rows, state_before) -> (rows_out, state_after)`` per micro-batch.
 
     With ``drop_repeats``, results equal one scan of all rows however the
     batches are cut.  Without it, rows are taken in the order they arrive.
+    ``prepare(batch, batch_id)`` gives the rows of a batch, ``standing`` picks
+    those kept rows that still count, and ``deliver(rows_out, batch_id)`` hands
+    a batch's results on.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
+        if prepare:
+            batch = prepare(batch, batch_id)
         spark = batch.sparkSession
         # A missing version is an error: totals must not start again from zero.
         state = spark.read.parquet(f"{run_dir}/state/version={batch_id - 1}") if batch_id else None
@@ -60,6 +68,9 @@ def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[st
             rows_out, state_after = scan(rows, state)
             rows_out.write.mode("overwrite").parquet(f"{run_dir}/out/batch_id={batch_id}")
             state_after.write.mode("overwrite").parquet(f"{run_dir}/state/version={batch_id}")
+            if deliver:
+                deliver(spark.read.schema(rows_out.schema).parquet(f"{run_dir}/out/batch_id={batch_id}"),
+                        batch_id)
         finally:
             batch.unpersist()
 
@@ -70,8 +81,8 @@ def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[st
         fresh, behind = (batch.join(state, processed, how) for how in ("left_anti", "left_semi"))
         if behind.isEmpty():
             return batch, state
-        kept = (spark.read.parquet(f"{run_dir}/rows").where(F.col("batch_id") < batch_id)
-                .select(*batch.columns))
+        kept = standing(spark.read.parquet(f"{run_dir}/rows").where(F.col("batch_id") < batch_id)
+                        .select(*batch.columns))
         redone = f"{run_dir}/redone/batch_id={batch_id}"
         (behind.join(kept, _same(behind, kept, [*keys, order]), "left_anti")
          .select(*keys).distinct().write.mode("overwrite").parquet(redone))
