@@ -12,25 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.page_lines import normal_lines, page_key, words
-from tidewater.session import new_run_dir
+from tidewater.llm.scratch import Scratch
 
 
 def boilerplate_lines(docs: DataFrame, text_col: str = "text", host_col: str = "source",
-                      max_ratio: float = 0.02, min_pages: int = 10) -> DataFrame:
+                      max_ratio: float = 0.02, min_pages: int = 10,
+                      scratch: Scratch | None = None) -> DataFrame:
     """``host, lines``: per host the hashes of its boilerplate lines.
 
     A line qualifies on more than ``max_ratio`` of the host's pages, and on
     ``min_pages`` at least.  So a host has at most 1 / ``max_ratio`` times the
-    mean number of lines on a page, whatever its size.
+    mean number of lines on a page, whatever its size.  The result reads a
+    table ``pages`` of ``scratch``, removable once the result is stored.
     """
-    spark = docs.sparkSession
     text = F.col("text")
-    path = new_run_dir(spark, "page_lines")
-    (docs.select(F.col(text_col).alias("text"), F.xxhash64(host_col).alias("host"))
-     .select("host", page_key(words(text)).alias("page"),
-             F.transform(normal_lines(text), lambda line: F.xxhash64(line)).alias("lines"))
-     .write.parquet(path))
-    pages = spark.read.schema("host long, page long, lines array<long>").parquet(path)
+    scratch = scratch or Scratch(docs.sparkSession, "boilerplate")
+    pages = scratch.store("pages", docs.select(F.col(text_col).alias("text"), F.xxhash64(host_col).alias("host"))
+        .select("host", page_key(words(text)).alias("page"),
+                F.transform(normal_lines(text), lambda line: F.xxhash64(line)).alias("lines")))
     totals = (pages.select("host", "page").distinct().groupBy("host")
               .agg(F.count("*").alias("pages")))
     return (pages.select("host", "page", F.explode("lines").alias("line")).distinct()
@@ -50,11 +49,11 @@ def drop_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "s
     Lines compare in lower case with single blanks.  Pages without a host form
     one host.  ``removed_col`` adds the number of lines taken out.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "boilerplate_lines")
-    boilerplate_lines(docs, text_col, host_col, max_ratio, min_pages).write.parquet(path)
+    scratch = Scratch(docs.sparkSession, "boilerplate")
     # Stored first, so that the planner knows its size: few hosts are broadcast.
-    listed = spark.read.schema("host long, lines array<long>").parquet(path)
+    listed = scratch.store("lines", boilerplate_lines(docs, text_col, host_col, max_ratio, min_pages,
+                                                      scratch))
+    scratch.remove("pages")
 
     def stays(line):
         folded = F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09\x0B-\x0D]+", " "))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.page_lines import BLANKS, MARKS, let, marks, normal_lines, words
-from tidewater.session import new_run_dir
+from tidewater.llm.scratch import Scratch
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
@@ -85,7 +85,7 @@ def placed_lines(host: Column, text: Column) -> Column:
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     host_col: str = "source", max_documents: int = 30,
-                    min_left: float = 0.3) -> DataFrame:
+                    min_left: float = 0.3, scratch: Scratch | None = None) -> DataFrame:
     """Statistics and a verdict for every row of ``docs``.
 
     Returns ``id, row_key, n_words, word_chars, n_symbols, n_dup_lines,
@@ -97,8 +97,9 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A null or empty text has no words and fails the base rules.  Documents
     without a host are one host of their own.  Repeated rows each get a row.
+    The result reads a table ``profiles`` of ``scratch``, which a caller can
+    remove once the result is stored.
     """
-    spark = docs.sparkSession
     text = F.col("text")
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                         F.col(host_col).alias("host"),
@@ -113,9 +114,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         let(F.col("words"), repeated_words).cast("long").alias("n_repeat_words"),
         placed_lines(F.col("host"), text).alias("lines"))
     # The texts are read once; the rest works on this small table.
-    path = new_run_dir(spark, "document_profiles")
-    profiles.write.parquet(path)
-    profiles = spark.read.schema(profiles.schema).parquet(path)
+    scratch = scratch or Scratch(docs.sparkSession, "line_quality")
+    profiles = scratch.store("profiles", profiles)
 
     lines = profiles.select("row_key", F.posexplode("lines").alias("at", "l"))
     common = (lines.select("l.line", "l.page").distinct().groupBy("line").count()
@@ -143,13 +143,13 @@ def row_key(id_col: str, host_col: str, text_col: str) -> Column:
 def drop_rejected(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   host_col: str = "source", **limits) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps, unchanged."""
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "rejected_documents")
-    (judge_documents(docs, id_col, text_col, host_col, **limits)
-     .where(~F.col("kept")).select("row_key").distinct().write.parquet(path))
+    scratch = Scratch(docs.sparkSession, "line_quality")
     # As a stored table its size is known before the join is planned: a short
     # list of rejects is broadcast and the texts stay where they are.
-    rejected = spark.read.schema("row_key long").parquet(path)
+    rejected = scratch.store("rejected", judge_documents(
+        docs, id_col, text_col, host_col, scratch=scratch, **limits)
+        .where(~F.col("kept")).select("row_key").distinct())
+    scratch.remove("profiles")
     whole = docs.select(F.struct("*").alias("doc"), row_key(id_col, host_col, text_col)
                         .alias("row_key"))
     return whole.join(rejected, "row_key", "left_anti").select("doc.*")

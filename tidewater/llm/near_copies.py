@@ -244,22 +244,25 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
         F.first("first", ignorenulls=True).alias("first"))
         .withColumn("node", F.monotonically_increasing_id()))
     classes = scratch.store("classes", full.drop("first"))
+    scratch.remove("described")
 
     # Classes that share a shingle meet under the smallest of them.  One common
     # passage isn't enough to take part: the posted prefixes are long enough to
     # ask for several shared shingles of every class, whose partner may have
     # as few as ``needed`` shingles.
-    postings = full.select("node", "n", F.posexplode("first").alias("at", "shingle"))
+    fewest = F.ceil(F.col("n") * percent / 100)
+    postings = full.select("node", "n", F.posexplode("first").alias("at", "shingle")).select(
+        "node", "shingle", (F.col("at") <= F.col("n") - fewest).alias("leading"))
     heads = (postings.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("m"))
              .where("m > 1").select("shingle", "head"))
-    fewest = F.ceil(F.col("n") * percent / 100)
     members = scratch.store("met", (
-        postings.join(heads, "shingle").groupBy("node", "n")
-        .agg(F.count("*").alias("shared"), F.collect_set(F.when(
-            F.col("at") <= F.col("n") - fewest, F.col("head"))).alias("heads"))
+        postings.join(heads, "shingle").groupBy("node")
+        .agg(F.count("*").alias("shared"),
+             F.collect_set(F.when(F.col("leading"), F.col("head"))).alias("heads"))
+        .join(classes.select("node", "n"), "node")
         .where(F.col("shared") > F.floor(fewest * (100 - percent) / 100))
         .select(F.explode("heads").alias("head"), "node")))
-    scratch.remove("described", "prefixes")
+    scratch.remove("prefixes")
     # Similar classes meet under several heads.  Groups with a member in common
     # are merged, so that a set is sent to few groups.
     for turn in range(2):
