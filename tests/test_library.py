@@ -9,7 +9,8 @@ from tidewater.operators import custom, windows
 from tidewater.operators.readings import event_time
 from tidewater.sinks import jdbc, kafka
 from tidewater.sinks.files import finish
-from tidewater.sources.lines import read_text_lines
+from tidewater.operators.upsert import key_history
+from tidewater.sources.lines import read_numbered_lines, read_text_lines
 from tidewater.sources.tables import stream_files
 from tidewater.operators.records import drop_retried
 
@@ -90,3 +91,26 @@ def test_merge_statements():
     assert "WHEN NOT MATCHED THEN INSERT (id, ts, vc) VALUES (s.id, s.ts, s.vc)" in ansi
     mysql = jdbc.merge_statement("users", "users_staging", ["id"], ["id", "name"], "mysql")
     assert mysql.endswith("ON DUPLICATE KEY UPDATE name = VALUES(name)")
+
+
+def test_numbered_lines_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
+    # A file made up for the test.
+    lines = [f"{i} {'x' * (i % 90)}\r" if i % 5 else "" for i in range(2000)]
+    (tmp_path / "lines.txt").write_text("".join(f"{x}\n" for x in lines), newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    try:
+        got = read_numbered_lines(spark, str(tmp_path / "lines.txt"))
+        assert got.rdd.getNumPartitions() > 4
+        assert [r.value for r in got.orderBy("line_no").collect()] == lines
+        assert {r.line_no for r in got.collect()} == set(range(1, 2001))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_history_of_a_name_that_comes_back(spark):
+    changes = spark.createDataFrame([(1, 7, "a"), (2, 7, "b"), (3, 7, "b"), (4, 7, "a"), (5, 8, None)],
+                                    "seq long, id long, name string")
+    snapshot = spark.createDataFrame([(7, "a")], "id long, name string")
+    got = key_history(changes, snapshot, "id", "name").orderBy("id", "version").collect()
+    assert [tuple(r) for r in got] == [(7, 1, "a", None, 2), (7, 2, "b", 2, 4), (7, 3, "a", 4, None),
+                                       (8, 1, None, 5, None)]

@@ -31,6 +31,7 @@ BATCH = [
     (broker_jobs.dedupe_kafka_records, broker_jobs.DEDUPE_KAFKA_RECORDS_SQL),
     (upsert_jobs.sensor_sql_to_jdbc_job, upsert_jobs.SENSOR_UPSERT_SQL),
     (upsert_jobs.user_upsert, upsert_jobs.USER_UPSERT_SQL),
+    (upsert_jobs.user_history_job, upsert_jobs.USER_HISTORY_SQL),
     (sql_jobs.sql_view_select, sql_jobs.SQL_VIEW_SELECT_SQL),
     (sql_jobs.sql_group_sum, sql_jobs.SQL_GROUP_SUM_SQL),
     (text_jobs.tokenize, text_jobs.TOKENIZE_SQL),

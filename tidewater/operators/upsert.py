@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.ordered import keyed_scan
+
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """The change with the largest ``order`` for each key; null keys dropped."""
@@ -48,3 +50,22 @@ def apply_upserts(table: DataFrame, changes: DataFrame, keys: Sequence[str],
     return joined.select(*keys, *[
         F.when(take_change, F.col(f"_c.{x}") if x in values else F.lit(None))
          .otherwise(F.col(f"_t.{x}")).alias(x) for x in out_cols])
+
+
+def key_history(changes: DataFrame, snapshot: DataFrame, key: str, value: str,
+                order: str = "seq") -> DataFrame:
+    """Every version that a keyed table's ``value`` has had, one row each.
+
+    ``key, version, value, from_<order>, to_<order>``: versions count from 1.
+    The snapshot's has a null beginning, the current one a null end.  A change
+    to the value a key already has makes no version; null equals only null.
+    """
+    rows = changes.select(key, value, order).unionByName(
+        snapshot.select(key, value, F.lit(None).cast(changes.schema[order].dataType).alias(order)))
+    seen = keyed_scan(rows, [key], [order], prevs=[value], dedupe=False)
+    new = seen.where((F.col("rn") == 1) | ~F.col(value).eqNullSafe(F.col(f"{value}_prev")))
+    versions = keyed_scan(new.select(key, value, order), [key], [order], dedupe=False).select(
+        key, F.col("rn").cast("int").alias("version"), value, F.col(order).alias(f"from_{order}"))
+    following = versions.select(key, (F.col("version") - 1).alias("version"),
+                                F.col(f"from_{order}").alias(f"to_{order}"))
+    return versions.join(following, [key, "version"], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import schemas
-from tidewater.operators.upsert import apply_upserts, latest_per_key
+from tidewater.operators.upsert import apply_upserts, key_history, latest_per_key
 from tidewater.session import new_run_dir
 from tidewater.sinks.files import finish, stream_foreach_batch
 from tidewater.sources.tables import read_table, stream_table
@@ -51,6 +51,12 @@ def user_upsert(spark: SparkSession, base: str) -> DataFrame:
     return apply_upserts(read_table(spark, base, "user_snapshot"), latest, ["id"], order=None)
 
 
+def user_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """Every name that each user has had, and from which change to which."""
+    return key_history(read_table(spark, base, "user_rows"), read_table(spark, base, "user_snapshot"),
+                       "id", "name")
+
+
 def upsert_readings_stream(readings: DataFrame, snapshot: DataFrame, run_dir: str,
                            available_now: bool = True):
     """Keep ``<run_dir>/table/version=<n>`` current from a readings stream.
@@ -98,3 +104,13 @@ WITH l AS (SELECT id, arg_max_null(name, seq) AS name FROM user_rows GROUP BY id
 SELECT id, name FROM l
 UNION ALL SELECT id, name FROM user_snapshot WHERE id NOT IN (SELECT id FROM l)
 """
+
+USER_HISTORY_SQL = """
+WITH c AS (SELECT id, name, seq FROM user_rows
+           UNION ALL SELECT id, name, CAST(NULL AS BIGINT) FROM user_snapshot),
+p AS (SELECT *, lag(name) OVER w AS before, row_number() OVER w AS n FROM c
+      WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST)),
+v AS (SELECT * FROM p WHERE n = 1 OR name IS DISTINCT FROM before)
+SELECT id, CAST(row_number() OVER w AS INT) AS version, name, seq AS from_seq, lead(seq) OVER w AS to_seq
+FROM v WINDOW w AS (PARTITION BY id ORDER BY seq NULLS FIRST)
+"""
