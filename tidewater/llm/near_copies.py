@@ -114,7 +114,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     only shapes the orders: whatever it misses costs time, never a link.
     """
     def repeated(batches):
-        for batch in bounded(batches, "text", 16 << 20):
+        for batch in bounded(batches, "text", 8 << 20):
             sets = {s.tobytes(): s for s in shingle_sets(texts_of(batch, "text"), size)}
             if sets:
                 shingles, counts = np.unique(np.concatenate(list(sets.values())),
@@ -219,7 +219,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     def describe(batches):
         # Copies met in the same task carry their prefix once.
         met: set[tuple[int, int]] = set()
-        for batch in bounded(batches, "text", 16 << 20):
+        for batch in bounded(batches, "text", 4 << 20):
             rows = []
             for s in shingle_sets(texts_of(batch, "text"), size):
                 one, two = signature(s)
