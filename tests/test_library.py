@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import custom, windows
 from tidewater.operators.readings import event_time
 from tidewater.sinks import jdbc, kafka
-from tidewater.sinks.files import finish
 from tidewater.operators.upsert import key_history
 from tidewater.sources.lines import read_numbered_lines, read_text_lines
-from tidewater.sources.tables import stream_files
 from tidewater.operators.records import drop_retried
 
 
