@@ -39,6 +39,33 @@ def test_map_with_setup_runs_setup_once_per_task(spark):
     assert all(r.tokens == 1 and r.rows == 100 for r in per_task)
 
 
+def test_tasks_report_one_setup_and_one_teardown(spark):
+    from tidewater.plans.ingest_jobs import increment_with_events
+    lines = spark.range(0, 90, numPartitions=3).selectExpr("id AS seq", "string(id) AS value")
+    events = increment_with_events(lines).where("event IS NOT NULL").collect()
+    assert sorted((e.task_index, e.event, e.lines) for e in events) == [
+        (i, *event) for i in range(3) for event in (("setup", 0), ("teardown", 30))]
+
+
+def test_running_fold_equals_a_plain_fold(spark, monkeypatch):
+    # Not commutative, so a wrong order shows; segments of five rows.
+    monkeypatch.setattr(custom, "width_for_rows", lambda df, value: 5)
+    rows = [(i, None if i % 7 == 0 else "ab"[i % 3 == 0], str(i) if i % 4 else None)
+            for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, id string, text string")
+
+    def join(a, b):
+        return ((a[0] or "") + "," + (b[0] or ""),)
+
+    want, sofar = [], {}
+    for seq, key, text in rows:
+        sofar[key] = join(sofar[key], (text,)) if key in sofar else (text,)
+        want.append((key, seq, *sofar[key]))
+    got = custom.running_fold(df, ["id"], ["text"], join)
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == want
+    assert custom.running_fold(df.limit(0), ["id"], ["text"], join).count() == 0
+
+
 def test_fold_and_accumulator_match_builtins(spark):
     rows = [(i, "s1" if i % 3 else "s2", i * 2, None if i % 5 == 0 else i) for i in range(1, 40)]
     df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int") \

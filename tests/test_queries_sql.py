@@ -37,6 +37,7 @@ BATCH = [
     (text_jobs.tokenize, text_jobs.TOKENIZE_SQL),
     (text_jobs.word_count_final, text_jobs.WORD_COUNT_FINAL_SQL),
     (text_jobs.word_count_running, text_jobs.WORD_COUNT_RUNNING_SQL),
+    (custom_jobs.record_levels, custom_jobs.RECORD_LEVELS_SQL),
     (custom_jobs.custom_reduce, custom_jobs.CUSTOM_REDUCE_SQL),
     (custom_jobs.custom_window_process, custom_jobs.CUSTOM_WINDOW_PROCESS_SQL),
 ]
@@ -83,12 +84,9 @@ def test_stream_job_matches_sql(spark, fn, sql):
     _check(spark, fn, sql, "odd")
 
 
-def test_keyed_process_matches_top_n_of_closed_windows(spark):
-    base = data_dir("sf0.01")
-    closed = ("WITH t AS (" + sensor_reports.SLIDING_TOP_N_SQL + ") SELECT * FROM t "
-              "WHERE epoch(window_end) <= (SELECT max(ts) - 3 FROM sensor_readings)")
-    df = custom_jobs.keyed_process(spark, base)
-    assert_same_rows(spark_rows(df), duck_rows(closed, base, df.columns))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_keyed_process_emits_every_window(spark, scale):
+    _check(spark, custom_jobs.keyed_process, sensor_reports.SLIDING_TOP_N_SQL, scale)
 
 
 def test_custom_window_aggregate_matches_sql(spark):

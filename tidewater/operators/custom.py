@@ -10,12 +10,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from tidewater.operators.ordered import width_for_rows
 
 log = logging.getLogger("tidewater.custom")
 
@@ -42,25 +47,35 @@ def current_task() -> TaskInfo:
 def map_with_setup(df: DataFrame, fn: Callable[[pd.DataFrame, TaskInfo], pd.DataFrame],
                    schema: StructType | str,
                    setup: Callable[[TaskInfo], Any] | None = None,
-                   teardown: Callable[[TaskInfo], None] | None = None) -> DataFrame:
+                   teardown: Callable[[TaskInfo], None] | None = None,
+                   report: Callable[[TaskInfo, str], pd.DataFrame] | None = None) -> DataFrame:
     """Map Arrow batches with ``fn(batch, task)``; setup and teardown once per task.
 
     ``setup(task)`` runs before the task's first batch and its return value
     is ``task.resources``; ``teardown(task)`` runs after the last batch, even
     on failure.  Both are logged with the task's name and index.  On a
     stream, each micro-batch is a new task, so setup repeats per batch.
+
+    ``report(task, "setup")`` and ``report(task, "teardown")`` may add rows to the
+    output, after either has run.  As Spark keeps the output of one attempt
+    only, a stored result holds one report of each per task, also if the task
+    failed and ran again.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         task = current_task()
         log.info("setup of task %s (index %d)", task.name, task.index)
         task.resources = setup(task) if setup else None
         try:
+            if report:
+                yield report(task, "setup")
             for batch in batches:
                 yield fn(batch, task)
         finally:
             if teardown:
                 teardown(task)
             log.info("teardown of task %s (index %d)", task.name, task.index)
+        if report:
+            yield report(task, "teardown")
     return df.mapInPandas(run, schema)
 
 
@@ -79,8 +94,7 @@ def window_fold(df: DataFrame, group: Sequence[Column | str], item: Column,
     """Reduce every group (a key, a window, or both) with ``step`` in ``order``.
 
     The group's elements are gathered in order, so groups must be bounded
-    (a time or count window); for running folds over a whole key use the
-    ordered scans in :mod:`tidewater.operators.ordered`.
+    (a time or count window); :func:`running_fold` folds whole keys.
     """
     gathered = df.groupBy(*group).agg(
         F.sort_array(F.collect_list(F.struct(F.col(order).alias("_o"), item.alias("_x"))))
@@ -90,6 +104,76 @@ def window_fold(df: DataFrame, group: Sequence[Column | str], item: Column,
                            fold_items(items, step).alias("result"))
 
 
+def running_fold(df: DataFrame, keys: Sequence[str], values: Sequence[str],
+                 combine: Callable[[tuple, tuple], tuple], order: str = "seq") -> DataFrame:
+    """At every row, all ``values`` of its key so far, folded with ``combine``.
+
+    ``combine(a, b)`` takes two tuples of ``values`` and returns one; ``a`` comes
+    first in ``order``.  It must be associative, as each key is cut into segments:
+    they are folded side by side, and what came before a segment is added to its
+    rows afterwards.  So a busy key is spread over many tasks.
+
+    ``order`` is a whole number, unique per key.  Null keys are a key of their
+    own, and null values reach ``combine`` as None.  Returns ``keys``, ``order`` and
+    the folded ``values``.
+    """
+    width = width_for_rows(df, F.col(order))
+    names = [*keys, "_seg", order, *values]
+    rows = df.withColumn("_seg", F.floor(F.col(order) / F.lit(width))).select(*names)
+    types = {f.name: f.dataType for f in rows.schema}
+    folded = _fold_sorted(rows, [*keys, "_seg"], order, values, combine)
+    totals = folded.groupBy(*keys, "_seg").agg(
+        F.max_by(F.struct(*values), order).alias("total")).select(*keys, "_seg", "total.*")
+    # What a segment adds is known to all later ones: fold the totals, then move them on by one.
+    upto = _fold_sorted(totals, keys, "_seg", values, combine)
+    following = Window.partitionBy(*keys).orderBy("_seg")
+    before = upto.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                         F.lead("_seg").over(following).alias("_next"),
+                         F.struct(*values).alias("_before")).where(F.col("_next").isNotNull())
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    joined = folded.join(before, reduce(and_, same, F.col("_seg") == F.col("_next")), "left")
+
+    def add_before(batches):
+        for batch in batches:
+            own = zip(*(batch.column(v).to_pylist() for v in values), strict=True)
+            sums = [b if a is None else combine(tuple(a.values()), b)
+                    for a, b in zip(batch.column("_before").to_pylist(), own, strict=True)]
+            yield _with_values(batch, [*keys, order], values, sums)
+
+    output = StructType([StructField(n, types[n]) for n in [*keys, order, *values]])
+    return joined.select(*keys, order, *values, "_before").mapInArrow(add_before, output)
+
+
+def _with_values(batch: pa.RecordBatch, kept: Sequence[str], values: Sequence[str],
+                 rows: list[tuple]) -> pa.RecordBatch:
+    """The columns ``kept`` of a batch, and new ``values`` of the same types."""
+    new = zip(*rows, strict=True) if rows else [()] * len(values)
+    columns = [pa.array(c, batch.schema.field(v).type) for v, c in zip(values, new, strict=True)]
+    return pa.RecordBatch.from_arrays([*(batch.column(k) for k in kept), *columns],
+                                      [*kept, *values])
+
+
+def _fold_sorted(rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
+                 combine: Callable[[tuple, tuple], tuple]) -> DataFrame:
+    """Running fold per key in one pass over sorted rows; a task holds one batch."""
+    def run(batches):
+        key = total = None
+        for batch in batches:
+            folded = []
+            own = zip(*(batch.column(k).to_pylist() for k in keys), strict=True)
+            items = zip(*(batch.column(v).to_pylist() for v in values), strict=True)
+            for here, item in zip(own, items, strict=True):
+                total = combine(total, item) if here == key else item
+                key = here
+                folded.append(total)
+            yield _with_values(batch, [c for c in batch.schema.names if c not in values],
+                               values, folded)
+
+    kept = [c for c in rows.columns if c not in values]
+    ordered = rows.select(*kept, *values).repartition(*keys).sortWithinPartitions(*keys, order)
+    return ordered.mapInArrow(run, ordered.schema)
+
+
 @dataclass
 class Accumulator:
     """An aggregate with separate input, state and output.

@@ -50,6 +50,22 @@ def custom_reduce(spark: SparkSession, base: str) -> DataFrame:
                          F.col("result.vc").alias("vc_sum"))
 
 
+# --- running fold per key -----------------------------------------------------------
+
+def higher_level(a: tuple, b: tuple) -> tuple:
+    """Reduce step on ``(vc, ts)``: the higher level with its time, the earlier of equals."""
+    return b if a[0] is None or (b[0] is not None and b[0] > a[0]) else a
+
+
+def record_levels(spark: SparkSession, base: str) -> DataFrame:
+    """At every reading, its sensor's highest level so far and when it was measured.
+
+    ``ts`` and ``vc`` are those of the highest level; before a sensor's first
+    level, ``vc`` is null and ``ts`` the current reading's.
+    """
+    return custom.running_fold(_readings(spark, base), ["id"], ["vc", "ts"], higher_level)
+
+
 # --- accumulator with separate input, state and output --------------------------------
 
 def level_stats() -> custom.Accumulator:
@@ -102,10 +118,14 @@ def custom_window_process(spark: SparkSession, base: str) -> DataFrame:
 def keyed_process(spark: SparkSession, base: str) -> DataFrame:
     """Top two levels per sliding window, emitted by each window's timer."""
     run = new_run_dir(spark, "keyed_process")
-    stream = stream_table(spark, base, "sensor_readings", schemas.SENSOR_READINGS)
-    ranked = timers.keyed_top_n_on_timer(stream.select(*READING_COLUMNS))
-    finish(stream_to_table(ranked, f"{run}/out", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/out")
+    readings = stream_table(spark, base, "sensor_readings", schemas.SENSOR_READINGS)
+    timers.process_by_event_time(
+        readings.select(*READING_COLUMNS), run, delay_seconds=3,
+        prepare=timers.in_windows(size=10, slide=5), keys=["start_ts", "end_ts"],
+        processor=lambda: timers.TopLevels(2), output=timers.TopLevels.OUTPUT, input_ended=True)
+    return spark.read.parquet(f"{run}/out").select(
+        F.timestamp_seconds("start_ts").alias("window_start"),
+        F.timestamp_seconds("end_ts").alias("window_end"), "rnk", "vc", "cnt")
 
 
 # --- wall-clock windows on a live line stream ----------------------------------------
@@ -167,6 +187,16 @@ SELECT id, make_timestamp(ws) AS window_start, make_timestamp(ws + 10000000) AS
 FROM b GROUP BY id, ws
 """
 
+RECORD_LEVELS_SQL = """
+WITH r AS (SELECT DISTINCT seq, id, ts, vc FROM sensor_readings),
+m AS (SELECT *, max(vc) OVER so_far AS top FROM r
+      WINDOW so_far AS (PARTITION BY id ORDER BY seq)),
+f AS (SELECT *, row_number() OVER (PARTITION BY id, top ORDER BY seq) AS nth FROM m)
+SELECT r.id, r.seq, r.top AS vc, CASE WHEN r.top IS NULL THEN r.ts ELSE f.ts END AS ts
+FROM f AS r JOIN f ON f.nth = 1 AND r.id IS NOT DISTINCT FROM f.id
+                  AND r.top IS NOT DISTINCT FROM f.top
+"""
+
 CUSTOM_WINDOW_PROCESS_SQL = _ARRIVAL_WINDOWS_SQL + """,
 c AS (SELECT *, count(*) OVER (PARTITION BY id, ws) AS cnt,
              max(vc) OVER (PARTITION BY id, ws) AS top FROM b)

@@ -9,6 +9,8 @@ session's ``spark.checkpoint.dir``, drain the input and return the result.
 
 from __future__ import annotations
 
+import logging
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from tidewater.session import new_run_dir
 from tidewater.sinks.files import batch_outputs, finish, read_batches, stream_foreach_batch
 from tidewater.sources.tables import read_table, stream_table
 
+log = logging.getLogger("tidewater.ingest")
+
 
 def ingest_sensor_lines(lines: DataFrame, run_dir: str, available_now: bool = True):
     """Stream reading lines into ``<run_dir>/readings`` and ``<run_dir>/rejects``."""
@@ -67,28 +71,62 @@ def increment_batch(batch: pd.DataFrame, task: TaskInfo) -> pd.DataFrame:
     reason.loc[valid.index[~short]] = "out of 32-bit range"
     reason.loc[parsed.index[~in_range]] = "out of 32-bit range"
     reason[text.isna()] = "null line"
+    task.resources["lines"] += len(batch)
     return pd.DataFrame({"seq": batch["seq"], "value": text, "plus_one": values,
-                         "reason": reason, "task_name": task.name,
-                         "task_index": task.index})
+                         "reason": reason, "task_name": task.name, "task_index": task.index,
+                         "event": None, "lines": pd.array([pd.NA] * len(batch), "Int64")})
 
 
 INCREMENT_SCHEMA = ("seq long, value string, plus_one long, reason string, "
-                    "task_name string, task_index int")
+                    "task_name string, task_index int, event string, lines long")
+
+
+def start_counting(task: TaskInfo) -> dict[str, int]:
+    """Setup: the task counts its lines."""
+    return {"lines": 0}
+
+
+def stop_counting(task: TaskInfo) -> None:
+    """Teardown: the count goes to the log."""
+    log.info("task %s (index %d) mapped %d lines", task.name, task.index, task.resources["lines"])
+
+
+def task_event(task: TaskInfo, event: str) -> pd.DataFrame:
+    """A row that reports a task's setup or teardown, and its lines so far."""
+    return pd.DataFrame({"seq": pd.array([pd.NA], "Int64"), "value": None,
+                         "plus_one": pd.array([pd.NA], "Int64"), "reason": None,
+                         "task_name": task.name, "task_index": task.index, "event": event,
+                         "lines": task.resources["lines"]})
+
+
+def increment_with_events(lines: DataFrame) -> DataFrame:
+    """Number lines mapped to ``plus_one`` (null when invalid), and task events.
+
+    Rows with an ``event`` report that a task was set up or torn down; all
+    others are lines.
+    """
+    return map_with_setup(lines, increment_batch, INCREMENT_SCHEMA, setup=start_counting,
+                          teardown=stop_counting, report=task_event)
 
 
 def increment_lines(lines: DataFrame) -> DataFrame:
-    """Per-task mapping of number lines to ``plus_one`` (null when invalid)."""
-    return map_with_setup(lines, increment_batch, INCREMENT_SCHEMA)
+    """Number lines mapped to ``plus_one`` (null when invalid), without task events."""
+    return increment_with_events(lines).where(F.col("event").isNull()).drop("event", "lines")
 
 
 def increment_number_lines(lines: DataFrame, run_dir: str, available_now: bool = True):
-    """Stream number lines into ``<run_dir>/results`` and ``<run_dir>/rejects``."""
+    """Stream number lines into ``results`` and ``rejects`` below ``run_dir``.
+
+    ``tasks`` gets the setup and teardown of every task.
+    """
     write = batch_outputs({
-        "results": (lambda b: b.filter(F.col("reason").isNull()).select("seq", "plus_one"),
+        "results": (lambda b: b.filter(F.col("plus_one").isNotNull()).select("seq", "plus_one"),
                     f"{run_dir}/results"),
         "rejects": (lambda b: b.filter(F.col("reason").isNotNull())
                     .select("seq", "value", "reason"), f"{run_dir}/rejects"),
-    }, prepare=lambda b, _: increment_lines(b))
+        "tasks": (lambda b: b.filter(F.col("event").isNotNull())
+                  .select("task_name", "task_index", "event", "lines"), f"{run_dir}/tasks"),
+    }, prepare=lambda b, _: increment_with_events(b))
     return stream_foreach_batch(lines, write, f"{run_dir}/checkpoint", available_now)
 
 
@@ -100,8 +138,11 @@ def increment_lines_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def map_with_setup_job(spark: SparkSession, base: str) -> DataFrame:
-    """Number lines mapped per task, with the task that mapped each row."""
-    return increment_lines(read_table(spark, base, "number_lines"))
+    """Number lines mapped per task, with the task that mapped each row.
+
+    Two more rows per task report its setup and teardown.
+    """
+    return increment_with_events(read_table(spark, base, "number_lines"))
 
 
 def merge_streams(spark: SparkSession, base: str) -> DataFrame:

@@ -1,76 +1,131 @@
 """Keyed state with timers: emit when event time or the wall clock says so.
 
-* :func:`keyed_top_n_on_timer` buffers per-window value counts in keyed
-  state (a small map per window) and emits the window's top entries when
-  its event-time timer -- the window end -- passes the watermark.
+* :func:`process_by_event_time` runs a caller's ``StatefulProcessor`` -- state
+  of its own per key, and timers that the watermark sets off.
+  :class:`TopLevels` is an example: it counts the levels of a window in a map
+  and emits the most frequent ones when the window's timer fires.
 * :func:`wall_clock_windows` assigns each reading to a window of the wall
   clock on arrival and closes the window by a processing-time timeout, so a
   window is emitted on time even when no further input arrives.
 
-Both use ``applyInPandasWithState``; the state lives in the checkpointed
-state store and survives restarts.
+The state lives in the checkpointed state store and survives restarts.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-TOP_OUTPUT = "window_start timestamp, window_end timestamp, rnk int, vc int, cnt long"
-TOP_STATE = "counts string"
+from tidewater.operators.readings import LAST_SECOND, event_time
+from tidewater.sinks.files import finish, path_exists, stream_to_table
+from tidewater.sources.tables import stream_files
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _top_step(n: int, session_tz: str):
-    def step(key, pdfs, state: GroupState):
-        start, end = key
-        if state.hasTimedOut:
-            counts = json.loads(state.get[0])
-            state.remove()
-            ranked = sorted(((-c, int(v)) for v, c in counts.items()))[:n]
-            yield pd.DataFrame({
-                "window_start": [start] * len(ranked), "window_end": [end] * len(ranked),
-                "rnk": list(range(1, len(ranked) + 1)),
-                "vc": [v for _, v in ranked], "cnt": [-c for c, _ in ranked]})
-            return
-        counts = json.loads(state.get[0]) if state.exists else {}
-        for pdf in pdfs:
-            for v, c in pdf["vc"].value_counts().items():
-                counts[str(int(v))] = counts.get(str(int(v)), 0) + int(c)
-        state.update((json.dumps(counts),))
-        # Window bounds arrive as wall-clock times of the session time zone.
-        end_ts = pd.Timestamp(end)
-        if end_ts.tzinfo is None:
-            end_ts = end_ts.tz_localize(session_tz)
-        end_ms = int(end_ts.timestamp() * 1000)
-        state.setTimeoutTimestamp(end_ms)
-    return step
 
+def process_by_event_time(readings: DataFrame, run_dir: str, delay_seconds: int,
+                          prepare: Callable[[DataFrame], DataFrame], keys: Sequence[str],
+                          processor: Callable[[], StatefulProcessor], output: str,
+                          input_ended: bool = False) -> None:
+    """Run a caller's keyed logic over all stored readings, into ``<run_dir>/out``.
 
-def keyed_top_n_on_timer(readings: DataFrame, n: int = 2, size: int = 10, slide: int = 5,
-                         delay: int = 3) -> DataFrame:
-    """Top ``n`` levels per sliding window, emitted by an event-time timer.
+    ``prepare`` turns readings (with ``event_time``, each ``seq`` once) into
+    rows with the columns ``keys``; ``processor`` makes the
+    ``StatefulProcessor`` that gets them key by key.  Its timers fire once the
+    watermark, the largest event time minus ``delay_seconds``, passes them.
+    Readings without a time are left out, and so are those behind the
+    watermark of an earlier micro-batch.
 
-    Rows are keyed by window; each window's state is a map from level to
-    count.  The timer is the window end: once the watermark (largest event
-    time minus ``delay``) passes it, the window is ranked, emitted once and
-    its state removed.  Readings behind the watermark are dropped before
-    they reach the state.  A reading delivered again (same ``seq``) counts
-    once; the de-duplication state expires with the watermark.
+    A call works off what has arrived and stops; the next one with the same
+    ``run_dir`` continues.  With ``input_ended``, the watermark then moves to the
+    end of time and sets off all timers left.  Readings of later calls would be
+    late.
+    """
+    spark = readings.sparkSession
+    ending = f"{run_dir}/ending"
+    schema = readings.schema
+    if not path_exists(spark, ending):
+        spark.createDataFrame([], schema).write.parquet(ending)
+    marks = stream_files(spark, ending, schema).withColumn("is_mark", F.lit(True))
+    timed = (readings.withColumn("is_mark", F.lit(False)).unionByName(marks)
+             .withColumn("event_time", event_time("ts")).where(F.col("event_time").isNotNull())
+             .withWatermark("event_time", f"{delay_seconds} seconds")
+             # Names the time, so that marks are dropped after they moved the watermark.
+             .where(~F.col("is_mark") | F.col("event_time").isNull()).drop("is_mark")
+             .dropDuplicates(["seq", "event_time"]))
+
+    def run() -> None:
+        rows = prepare(timed).groupBy(*keys).transformWithStateInPandas(
+            processor(), output, "append", "eventTime")
+        with_rocksdb(spark, lambda: finish(
+            stream_to_table(rows, f"{run_dir}/out", f"{run_dir}/checkpoint")))
+
+    run()
+    if input_ended:
+        mark = spark.createDataFrame([(LAST_SECOND,)], "ts long")
+        (spark.createDataFrame([], schema).unionByName(mark, allowMissingColumns=True)
+         .coalesce(1).write.mode("append").parquet(ending))
+        run()
+
+
+def with_rocksdb(spark: SparkSession, run: Callable[[], None]) -> None:
+    """Call ``run`` with the state store that a ``StatefulProcessor`` needs."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+class TopLevels(StatefulProcessor):
+    """The most frequent levels of each window, emitted when it ends.
+
+    Keys are ``(start, end)`` of a window in epoch seconds, rows have ``vc``.
+    Levels of equal count come in ascending order.
     """
-    timed = readings.filter(F.col("ts").isNotNull() & F.col("vc").isNotNull()) \
-        .withColumn("event_time", F.timestamp_seconds("ts")) \
-        .withWatermark("event_time", f"{delay} seconds") \
-        .dropDuplicates(["seq", "event_time"])
-    windowed = timed.withColumn("w", F.window("event_time", f"{size} seconds", f"{slide} seconds"))
-    keyed = windowed.select(F.col("w.start").alias("window_start"),
-                            F.col("w.end").alias("window_end"), "vc", "event_time")
-    session_tz = readings.sparkSession.conf.get("spark.sql.session.timeZone")
-    return keyed.groupBy("window_start", "window_end").applyInPandasWithState(
-        _top_step(n, session_tz), TOP_OUTPUT, TOP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+    OUTPUT = "start_ts long, end_ts long, rnk int, vc int, cnt long"
+
+    def __init__(self, n: int):
+        self.n = n
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.counts = handle.getMapState("counts", "vc int", "cnt long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        known = self.counts.exists()
+        if not known:
+            self.handle.registerTimer(key[1] * 1000)
+        new = pd.concat([part["vc"].value_counts() for part in rows])
+        for level, count in new.groupby(level=0).sum().items():
+            level = (int(level),)
+            before = self.counts.getValue(level)[0] if known and self.counts.containsKey(level) else 0
+            self.counts.updateValue(level, (before + int(count),))
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        ranked = sorted((-count, level) for (level,), (count,) in self.counts.iterator())[:self.n]
+        self.counts.clear()
+        yield pd.DataFrame({
+            "start_ts": key[0], "end_ts": key[1], "rnk": range(1, len(ranked) + 1),
+            "vc": [level for _, level in ranked], "cnt": [-count for count, _ in ranked]})
+
+
+def in_windows(size: int, slide: int) -> Callable[[DataFrame], DataFrame]:
+    """Each reading with a level once per window: ``start_ts, end_ts, vc``."""
+    def prepare(readings: DataFrame) -> DataFrame:
+        window = F.window("event_time", f"{size} seconds", f"{slide} seconds")
+        return readings.where(F.col("vc").isNotNull()).withColumn("w", window).select(
+            F.unix_seconds("w.start").alias("start_ts"), F.unix_seconds("w.end").alias("end_ts"), "vc")
+    return prepare
 
 
 WALL_OUTPUT = ("id string, window_start timestamp, window_end timestamp, cnt long, "
