@@ -59,21 +59,33 @@ class CharTagger:
 
     def _learn_run(self, chars, way, kept, pull, grads) -> None:
         """Gradients of one direction from those of its states, ``pull``."""
-        carried = cell_pull = 0.0
+        carried, cell_pull, by_place = 0.0, 0.0, np.empty((*chars.shape, 4 * self.hidden), np.float32)
         for t, before, cell, i, f, o, g, squashed in reversed(kept):
             d = pull[t] + carried
             dc = d * o * (1 - squashed ** 2) + cell_pull
             gates = np.concatenate([dc * g * i * (1 - i), dc * cell * f * (1 - f),
                                     d * squashed * o * (1 - o), dc * i * (1 - g ** 2)], axis=1)
-            np.add.at(grads[f"x{way}"], chars[t], gates)
+            by_place[t] = gates
             grads[f"h{way}"] += before.T @ gates
             carried, cell_pull = gates @ self.p[f"h{way}"].T, dc * f
+        is_symbol = (chars.reshape(-1) == np.arange(SYMBOLS)[:, None]).astype(np.float32)
+        grads[f"x{way}"] += is_symbol @ by_place.reshape(-1, 4 * self.hidden)
 
     def emissions(self, chars: np.ndarray) -> np.ndarray:
         """Tag scores ``(time, window, tag)`` for windows of character numbers."""
         states = [self._run(chars.T, way) for way in (0, 1)]
         return np.concatenate(states, axis=2) @ self.p["out"] + self.p["bias"]
 
+    def _sums(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log sums over all tag sequences up to, and after, every place and tag."""
+        trans, forward, backward = self.p["trans"], np.empty_like(scores), np.zeros_like(scores)
+        forward[0] = scores[0]
+        for t in range(1, len(scores)):
+            forward[t] = _log_sum(forward[t - 1][:, :, None] + trans, 1) + scores[t]
+        for t in range(len(scores) - 2, -1, -1):
+            backward[t] = _log_sum(trans + (scores[t + 1] + backward[t + 1])[:, None], 2)
+        return forward, backward
+
     def gradients(self, chars: np.ndarray, tags: np.ndarray) -> tuple[float, dict]:
         """Mean negative log-likelihood of the tag sequences, and gradients."""
         grads = {k: np.zeros_like(v) for k, v in self.p.items()}
@@ -81,12 +93,7 @@ class CharTagger:
         states = np.concatenate([self._run(chars.T, w, kept[w]) for w in (0, 1)], axis=2)
         scores, trans, gold = states @ self.p["out"] + self.p["bias"], self.p["trans"], tags.T
         steps, n, _ = scores.shape
-        forward, backward = np.empty_like(scores), np.zeros_like(scores)
-        forward[0] = scores[0]
-        for t in range(1, steps):
-            forward[t] = _log_sum(forward[t - 1][:, :, None] + trans, 1) + scores[t]
-        for t in range(steps - 2, -1, -1):
-            backward[t] = _log_sum(trans + (scores[t + 1] + backward[t + 1])[:, None], 2)
+        forward, backward = self._sums(scores)
         total = _log_sum(forward[-1], 1)
         expected = np.exp(forward + backward - total[:, None])
         rows = np.arange(n)
@@ -131,7 +138,7 @@ class CharTagger:
         return float(np.mean(losses))
 
     def decode(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Best tags of each window, and how sure each tag is by itself."""
+        """Best tags of each window, and how probable each of them is."""
         scores, trans = self.emissions(chars), self.p["trans"]
         best, back = scores[0], []
         for t in range(1, len(scores)):
@@ -143,6 +150,10 @@ class CharTagger:
         rows = np.arange(scores.shape[1])
         for t in range(len(scores) - 2, -1, -1):
             tags[t] = back[t][rows, tags[t + 1]]
-        sure = np.exp(scores - scores.max(axis=2, keepdims=True))
-        sure /= sure.sum(axis=2, keepdims=True)
-        return tags.T, sure[np.arange(len(scores))[:, None], rows, tags].T
+        sure = np.zeros(tags.shape, np.float32)
+        some = np.flatnonzero(tags.any(axis=0))  # most windows hold nothing
+        if len(some):
+            forward, backward = self._sums(scores[:, some])
+            chosen = np.take_along_axis(forward + backward, tags[:, some, None], 2)[:, :, 0]
+            sure[:, some] = np.exp(chosen - _log_sum(forward[-1], 1))
+        return tags.T, sure.T

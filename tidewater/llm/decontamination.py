@@ -20,9 +20,13 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from tidewater.llm.text_batches import bounded, texts_of, words_of
 from tidewater.session import new_run_dir
 
-# Positions that count.  No two masks ignore the same positions.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 7, 9), (0, 1, 4, 6, 8, 9))
-MIN_WORDS = 6  # shorter benchmark items are too common to search for
+# Positions that count.  Whichever three of 13 words are changed, one mask fits
+# the others somewhere.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 7, 9), (0, 1, 4, 6, 8, 9),
+         (0, 1, 2, 4, 6, 7), (0, 1, 4, 8, 9, 10), (0, 1, 2, 3, 5, 6))
+# The same for a quarter of the words of items of 6 to 12 words.
+SHORT_MASKS = ((0, 1, 2, 4), (0, 3, 4, 5), (0, 1, 3, 6))
+SHORT_WORDS, EXACT_WORDS = 12, 5  # the longest items of each class
 BLOCK_WORDS = 2_000_000  # benchmark words held in a task at a time: tens of MB
 TABLE_BITS = 22
 PUNCTUATION = r"[^\p{L}\p{N}\s]+"
@@ -48,18 +52,33 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return total ^ (total >> np.uint64(29))
 
 
+def masks_by_length(longest: int) -> Iterator[tuple[tuple[int, ...], int, int]]:
+    """``(mask, fewest words, most words)`` of the items each mask is for.
+
+    Items of up to ``EXACT_WORDS`` words have one mask that counts every word.
+    """
+    yield from ((tuple(range(n)), n, n) for n in range(1, EXACT_WORDS + 1))
+    yield from ((mask, EXACT_WORDS + 1, SHORT_WORDS) for mask in SHORT_MASKS)
+    yield from ((mask, SHORT_WORDS + 1, longest) for mask in MASKS)
+
+
 class SeedIndex:
-    """Seeds of some benchmark items, to look up those of texts."""
+    """Seeds of benchmark items of ``min_words`` or more, to look up those of texts."""
 
-    def __init__(self, items: list[int], texts: pa.Array):
+    def __init__(self, items: list[int], texts: pa.Array, min_words: int = 1):
         words, offsets = word_numbers(texts)
         self.items, self.words, self.offsets = np.array(items, np.int64), words, offsets
-        owner = np.repeat(np.arange(len(items)), np.diff(offsets))
+        sizes = np.diff(offsets)
+        owner = np.repeat(np.arange(len(items)), sizes)
+        size = sizes[owner]  # of the item that each word belongs to
         self._masks = []
-        for mask in MASKS:
+        for mask, fewest, most in masks_by_length(len(words)):
             found = seeds(words, mask)
-            last = np.arange(len(found)) + mask[-1]
-            inside = np.flatnonzero(owner[:len(found)] == owner[last])
+            last, size_here = np.arange(len(found)) + mask[-1], size[:len(found)]
+            inside = np.flatnonzero((owner[:len(found)] == owner[last]) & (size_here <= most)
+                                    & (size_here >= max(fewest, min_words)))
+            if not len(inside):
+                continue
             inside = inside[np.argsort(found[inside], kind="stable")]
             table = np.zeros(1 << TABLE_BITS, bool)  # most texts' seeds end here
             table[found[inside] >> np.uint64(64 - TABLE_BITS)] = True
@@ -67,7 +86,7 @@ class SeedIndex:
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Rows ``(place in words, place in the items)`` with equal seeds."""
-        rows = []
+        rows = [np.empty((0, 2), np.int64)]
         for mask, known, places, table in self._masks:
             found = seeds(words, mask)
             at = np.flatnonzero(table[found >> np.uint64(64 - TABLE_BITS)])
@@ -126,12 +145,13 @@ def _item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[p
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13,
                             min_share: float = 0.75, id_col: str = "doc_id",
                             text_col: str = "text", item_col: str = "item_id",
-                            item_text_col: str = "text") -> DataFrame:
+                            item_text_col: str = "text", min_words: int = 1) -> DataFrame:
     """``id, item, first_word, share`` for every document and item that match.
 
     ``share`` is the part of equal words in the best run of ``window`` words,
-    which begins at word ``first_word`` of the document.  Items of fewer than
-    ``MIN_WORDS`` words, and null texts on either side, match nothing.
+    which begins at word ``first_word`` of the document.  Items of up to five
+    words must be there unchanged.  Items of fewer than ``min_words`` words, and
+    null texts on either side, match nothing.
     Repeated rows of either table give repeated matches.
 
     The benchmark is searched in blocks of bounded size; each reads the
@@ -145,7 +165,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     def search(shipped):
         def find(batches):
             items, texts = shipped.value
-            index = SeedIndex(items, pa.array(texts, pa.string()))
+            index = SeedIndex(items, pa.array(texts, pa.string()), min_words)
             for batch in bounded(batches, text_col):
                 words, offsets = word_numbers(texts_of(batch, text_col))
                 found = list(index.matches(words, offsets, window, min_share))
@@ -165,9 +185,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-                      text_col: str = "text", **options) -> DataFrame:
+                      text_col: str = "text", min_words: int = 5, **options) -> DataFrame:
     """The rows of ``docs`` without a benchmark passage, unchanged.
 
+    Items of fewer than ``min_words`` words are left out, as clean documents hold
+    them too.
     Rows are told apart by id and text, so of rows with one id only those with
     the passage go.
     """
@@ -176,7 +198,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     spark = docs.sparkSession
     path = new_run_dir(spark, "contaminated_documents")
     (find_benchmark_passages(keyed.select("key", F.col(f"doc.{text_col}").alias("text")),
-                             benchmark, id_col="key", text_col="text", **options)
+                             benchmark, id_col="key", text_col="text", min_words=min_words, **options)
      .select("key").distinct().write.parquet(path))
     # Stored first, so that a short list is broadcast and the texts stay put.
     return keyed.join(spark.read.schema("key long").parquet(path), "key", "left_anti").select("doc.*")

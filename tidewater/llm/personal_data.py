@@ -1,9 +1,9 @@
 """Personal data in texts: fixed patterns, and a tagger for what they miss.
 
 The patterns find addresses and numbers in their usual form.  The tagger, a
-small neural network trained here on labelled spans, adds numbers written in
-other ways.  It reads overlapping windows around digits and ``@``, as every
-kind has one of them; the spans of all windows of a text are then reconciled
+small neural network trained here on labelled spans, adds numbers and
+addresses written in other ways.  It reads overlapping windows around digits,
+``@`` and spelled-out address signs, as every kind has one of them; the spans of all windows of a text are then reconciled
 by choosing the non-overlapping ones with the highest total score.
 """
 
@@ -22,6 +22,8 @@ from tidewater.llm.text_batches import bounded, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 WIDTH, STRIDE = 64, 32
+MIN_SURE = 0.5  # mean probability of a tagged span's characters
+_PLACES = re.compile(r"[0-9@]|[\[(]\x20?(?:at|dot)\x20?[\])]|\x20dot\x20")
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _ADDRESS = _LOCAL + r"++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 # Tried only where a run of address characters begins, which keeps long runs
@@ -78,7 +80,7 @@ def labelled_examples(count: int, seed: int) -> tuple[list[str], np.ndarray]:
     """Made-up sentences with personal data, and the tag of every character.
 
     Tag 0 is none; kind ``k`` begins with ``2 k + 1`` and goes on with ``2 k + 2``.
-    Dates, prices, keys and order numbers are there as numbers to leave alone.
+    Dates, prices, keys, book and order numbers are there as numbers to leave alone.
     """
     rng = np.random.default_rng(seed)
 
@@ -98,14 +100,27 @@ def labelled_examples(count: int, seed: int) -> tuple[list[str], np.ndarray]:
         return sep.join(body[i:i + 4] for i in range(0, 16, 4))
 
     def phone() -> str:
+        if rng.random() < 0.5:  # the commonest form
+            sep = pick("-", "-", ".", " ")
+            return pick("", "", "1" + sep) + sep.join((number(3), number(3), number(4)))
         return pick(lambda: f"({number(3)}) {number(3)}-{number(4)}",
                     lambda: f"0{number(3)} {number(7)}", lambda: f"0{number(2)}/{number(8)}",
                     lambda: f"00{number(2)} {number(3)} {number(7)}",
                     lambda: f"+{number(2)} {number(3)} {number(3)} {number(3)}")()
 
-    values = {0: lambda: f"{word()}{pick('', '.', '_')}{word()}@{word()}.{pick('com', 'org', 'de')}",
+    def email() -> str:
+        at, dot = pick(("@", "."), ("@", "."), (" [at] ", " [dot] "), ("[at]", "."), (" (at) ", "."),
+                       (" at ", " dot "), ("(at)", "(dot)"))
+        return f"{word()}{pick('', '.', '_')}{word()}{at}{word()}{dot}{pick('com', 'org', 'de')}"
+
+    values = {0: email,
               1: lambda: ".".join(str(n) for n in rng.integers(0, 256, 4)), 2: card, 3: phone}
     plain = [lambda: f"20{number(2)}-0{number(1)}-1{number(1)}", lambda: f"{number(2)}.{number(2)}",
+             lambda: f"978-{number(1)}-{number(2)}-{number(6)}-{number(1)}",
+             lambda: f"{number(3)}-{number(4)}", lambda: f"{number(4)}-{number(4)}",
+             lambda: f"20{number(2)}-0{number(1)}-1{number(1)} 1{number(1)}:{number(2)}:{number(2)}",
+             lambda: f"{word()} at {word()}", lambda: f"{word()} dot {word()}",
+             lambda: " ".join(number(pick(1, 2, 3)) for _ in range(4)),
              lambda: number(pick(1, 2, 4, 6, 9, 12, 16)), lambda: f"@{word()}",
              lambda: "".join(rng.choice(list("0123456789abcdef"), 32)), lambda: f"{number(1)},{number(3)}"]
     texts, tags = [], np.zeros((count, WIDTH), np.int64)
@@ -113,9 +128,9 @@ def labelled_examples(count: int, seed: int) -> tuple[list[str], np.ndarray]:
         text = ""
         while len(text) < WIDTH:
             draw = rng.random()
-            kind = int(rng.integers(4)) if draw < 0.2 else None
+            kind = int(rng.integers(4)) if draw < 0.3 else None
             part = values[kind]() if kind is not None else plain[rng.integers(len(plain))]() \
-                if draw < 0.35 else word()
+                if draw < 0.5 else word()
             if kind is not None:
                 tags[row, len(text):len(text) + len(part)] = 2 * kind + 2
                 tags[row, len(text):len(text) + 1] = 2 * kind + 1
@@ -124,11 +139,11 @@ def labelled_examples(count: int, seed: int) -> tuple[list[str], np.ndarray]:
     return texts, tags
 
 
-def train_tagger(examples: int = 1500, epochs: int = 8, seed: int = 0) -> CharTagger:
+def train_tagger(examples: int = 3000, epochs: int = 10, seed: int = 0) -> CharTagger:
     """A tagger for the kinds of ``KINDS``; takes some seconds on one core."""
     tagger = CharTagger(1 + 2 * len(KINDS), seed=seed)
     texts, tags = labelled_examples(examples, seed)
-    tagger.fit(codes(texts, WIDTH), tags, epochs=epochs, seed=seed)
+    tagger.fit(codes(texts, WIDTH), tags, epochs=epochs, batch=32, seed=seed)
     return tagger
 
 
@@ -164,24 +179,25 @@ def reconcile(spans: list[tuple[int, int, int, float]]) -> list[tuple[int, int,
     return chosen[::-1]
 
 
-def _plausible(kind: str, text: str, start: int, end: int) -> bool:
-    """Whether a tagged span has the digits and limits of its kind."""
+def _possible(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether a tagged span has the ends, and the count or value of digits, of its kind."""
     value = text[start:end]
     if text[start - 1:start].isalnum() or text[end:end + 1].isalnum():
         return False
     if kind == "card":
         return is_card(value)
     if kind == "phone":
-        return 9 <= len(digits(value)) <= 15 and re.fullmatch(
-            r"(?:\(|0)[0-9]+[)\x20/.-][\x20()/.0-9-]*[0-9]", value) is not None
-    return bool((_EMAIL_HERE if kind == "email" else _IP).fullmatch(value))
+        return 9 <= len(digits(value)) <= 15 and not re.search("[A-Za-z]", value)
+    if kind == "ip":
+        return _IP.fullmatch(value) is not None and is_ip(value)
+    return re.search(r"@|\bat\b", value) is not None and re.search(r"\.\w|\bdot\b", value) is not None
 
 
 def find_by_tagger(texts: list[str], taken: list[list[tuple[str, int, int]]], tagger: CharTagger,
                    batch: int = 512) -> list[list[tuple[str, int, int]]]:
     """Further spans of each text, outside those already ``taken``."""
     places = [(row, k * STRIDE) for row, text in enumerate(texts)
-              for k in sorted({w for m in re.finditer("[0-9@]", text)
+              for k in sorted({w for m in _PLACES.finditer(text)
                                for w in (m.start() // STRIDE - 1, m.start() // STRIDE)})]
     found: dict[int, list] = {}
     for begin in range(0, len(places), batch):
@@ -195,9 +211,9 @@ def find_by_tagger(texts: list[str], taken: list[list[tuple[str, int, int]]], ta
                 (kind, at + a, at + b, s) for kind, a, b, s in window_spans(tags[i], sure[i]))
     result = [[] for _ in texts]
     for row, spans in found.items():
-        for kind, start, end, _ in reconcile(spans):
-            if _plausible(KINDS[kind], texts[row], start, end) and not any(
-                    a < end and start < b for _, a, b in taken[row]):
+        for kind, start, end, score in reconcile(spans):
+            if (score >= MIN_SURE * (end - start) and _possible(KINDS[kind], texts[row], start, end)
+                    and not any(a < end and start < b for _, a, b in taken[row])):
                 result[row].append((KINDS[kind], start, end))
     return result
 

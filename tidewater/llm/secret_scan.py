@@ -26,12 +26,17 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_RANDOM_CHARS = 20
 MAX_CHARS_PER_TOKEN = 2.2
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_CHARS)
-# Digests of the usual lengths, UUIDs, and plain numbers with separators.
+# Digests of the usual lengths, UUIDs, plain numbers with separators, digests as
+# web pages state them, and gene sequences.
 # Names made of words need no pattern: the vocabulary has long tokens for them.
 _KNOWN = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
-    r"|[0-9+/_=-]+")
+    r"|[0-9+/_=-]+"
+    r"|sha(?:256|384|512)-[A-Za-z0-9+/]+=*"
+    r"|[ACGTUN]+|[acgtun]+")
+# Folders named by date, as uploads are kept; what follows them is looked at by itself.
+_DATED = re.compile(r"(?:[A-Za-z0-9_-]*/)*(?:19|20)[0-9]{2}/(?:0[1-9]|1[0-2])/(?:[0-3][0-9]/)?")
 # How the vocabulary's texts are cut before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -57,13 +62,15 @@ def find_random(text: str, encoding, taken: list[tuple[str, int, int]],
     """Strings with few characters per token, outside the spans ``taken``."""
     found = []
     for m in _CANDIDATE.finditer(text):
-        word = m[0]
-        if _KNOWN.fullmatch(word):
+        folders = _DATED.match(m[0])
+        begin = m.start() + (folders.end() if folders else 0)
+        word = text[begin:m.end()]
+        if len(word) < MIN_RANDOM_CHARS or _KNOWN.fullmatch(word):
             continue
-        if any(start < m.end() and m.start() < end for _, start, end in taken):
+        if any(start < m.end() and begin < end for _, start, end in taken):
             continue
         if len(word) < max_chars_per_token * len(encoding.encode_ordinary(word)):
-            found.append(("random", *m.span()))
+            found.append(("random", begin, m.end()))
     return found
 
 
