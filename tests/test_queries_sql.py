@@ -59,6 +59,7 @@ STREAMED = [
     (stream_jobs.word_totals_stream, text_jobs.WORD_COUNT_FINAL_SQL),
     (stream_jobs.sliding_top_n_job, stream_jobs.SLIDING_TOP_N_JOB_SQL),
     (stream_jobs.event_time_contents_report, sensor_reports.EVENT_TIME_CONTENTS_SQL),
+    (stream_jobs.silent_sensors_job, stream_jobs.SILENT_SENSORS_SQL),
     (stream_jobs.monotonic_event_time_contents, sensor_reports.MONOTONIC_EVENT_TIME_CONTENTS_SQL),
 ]
 
