@@ -20,7 +20,7 @@ from tidewater.operators import custom, windows
 from tidewater.operators.ingest import parse_reading_lines, valid_readings
 from tidewater.operators.readings import READING_COLUMNS, distinct_readings
 from tidewater.session import new_run_dir
-from tidewater.sinks.files import finish, stream_to_table
+from tidewater.sinks.files import stream_to_table
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import timers
 
