@@ -19,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -199,6 +199,30 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.lit("|"), F.col(text_col))
 
 
+def meeting_points(classes: DataFrame, percent: int) -> DataFrame:
+    """``head, node``: linked classes meet under a head in common.
+
+    ``classes`` has ``node``, its number of shingles ``n`` and its posted prefix
+    ``first``.  Classes that share a shingle meet under the smallest of them.
+    One common passage isn't enough to take part: linked classes share more
+    than ``spare`` posted shingles, whichever of the two it is counted for.  So
+    each can leave out the heads it has least in common with, up to half of
+    ``spare`` shingles, and still meets every partner.  That keeps chance
+    matches, which grow with the corpus, from tying unlike classes together.
+    """
+    spare = F.floor(F.ceil(F.col("n") * percent / 100) * (100 - percent) / 100)
+    sharing, of_node = Window.partitionBy("shingle"), Window.partitionBy("node")
+    met = (classes.select("node", F.explode("first").alias("shingle"))
+           .select("node", F.min("node").over(sharing).alias("head"),
+                   F.count("*").over(sharing).alias("m")).where("m > 1"))
+    return (met.groupBy("node", "head").agg(F.count("*").alias("common"))
+            .withColumn("shared", F.sum("common").over(of_node))
+            .withColumn("least", F.sum("common").over(of_node.orderBy("common", F.desc("head"))))
+            .join(classes.select("node", "n"), "node")
+            .where((F.col("shared") > spare) & (F.col("least") > F.floor(spare / 2)))
+            .select("head", "node"))
+
+
 def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id, row_key, component`` for every row.
@@ -246,22 +270,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     classes = scratch.store("classes", full.drop("first"))
     scratch.remove("described")
 
-    # Classes that share a shingle meet under the smallest of them.  One common
-    # passage isn't enough to take part: the posted prefixes are long enough to
-    # ask for several shared shingles of every class, whose partner may have
-    # as few as ``needed`` shingles.
-    fewest = F.ceil(F.col("n") * percent / 100)
-    postings = full.select("node", "n", F.posexplode("first").alias("at", "shingle")).select(
-        "node", "shingle", (F.col("at") <= F.col("n") - fewest).alias("leading"))
-    heads = (postings.groupBy("shingle").agg(F.min("node").alias("head"), F.count("*").alias("m"))
-             .where("m > 1").select("shingle", "head"))
-    members = scratch.store("met", (
-        postings.join(heads, "shingle").groupBy("node")
-        .agg(F.count("*").alias("shared"),
-             F.collect_set(F.when(F.col("leading"), F.col("head"))).alias("heads"))
-        .join(classes.select("node", "n"), "node")
-        .where(F.col("shared") > F.floor(fewest * (100 - percent) / 100))
-        .select(F.explode("heads").alias("head"), "node")))
+    members = scratch.store("met", meeting_points(full, percent))
     scratch.remove("prefixes")
     # Similar classes meet under several heads.  Groups with a member in common
     # are merged, so that a set is sent to few groups.
