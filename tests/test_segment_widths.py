@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
-from tidewater.operators import alerts, count_windows, lateness, rolling, windows
+from tidewater.operators import alerts, count_windows, lateness, ordered, rolling, windows
 from tidewater.operators.ordered import width_for_rows
 from tidewater.plans import broker_jobs, sensor_reports
 from tidewater.sources.tables import read_table
@@ -53,3 +53,12 @@ def test_width_for_rows_bounds_rows_per_segment(spark):
     width = width_for_rows(df, F.col("t"), target_rows=100)
     assert width == 10
     assert width_for_rows(df.limit(0), F.col("t")) == 1
+
+
+def test_longer_tables_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_UNKEYED_ROWS", 100)
+    df = spark.range(10_000).select(F.col("id").alias("seq"), F.col("id").alias("ts"))
+    marked = lateness.with_watermark_before(df, 3)
+    most = marked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert most <= 1_500
+    assert marked.where("watermark_ts <=> seq - 4").count() == 9_999
