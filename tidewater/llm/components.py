@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.scratch import write_and_free
 from tidewater.session import new_run_dir
 
 
@@ -22,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     while True:
         path = f"{root}/{turn}"
-        edges.distinct().write.parquet(path)
+        write_and_free(edges.distinct(), path)
         edges = spark.read.schema("a long, b long").parquet(path)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
