@@ -85,6 +85,21 @@ def test_sessions_equal_going_through_all_readings(spark, tmp_path, cuts):
     assert sessions_of(spark, tmp_path, rows, cuts) == plain_sessions(rows)
 
 
+def test_a_longer_batch_is_grouped_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(closing_groups, "READINGS_PER_TASK", 20)
+    unite, used = closing_groups.merge_sessions(5), []
+
+    def merge(rows, still_open):
+        used.append((rows.sparkSession, rows.sparkSession.conf.get(closing_groups.PARTITIONS)))
+        return unite(rows, still_open)
+
+    frames = [readings(spark, [(i, f"s{i % 9}", i, i) for i in range(a, b)]) for a, b in [(0, 400), (400, 420)]]
+    run_cut(spark, tmp_path, frames, READING, lambda stream: closing_groups.close_groups(
+        stream, str(tmp_path / "run"), merge, stream_jobs.SESSIONS_OUTPUT, 3))
+    assert [n for _, n in used] == ["20", "8"]
+    assert used[-1][0].conf.get(closing_groups.PARTITIONS) == "8"
+
+
 def test_event_time_jobs_equal_their_tables_across_cuts_and_a_stop(spark, tmp_path):
     base = data_dir("odd")
     table = read_table(spark, base, "sensor_readings").select(*READING.fieldNames()).distinct()

@@ -29,6 +29,9 @@ from tidewater.sinks.files import stream_foreach_batch
 Merge = Callable[[DataFrame, DataFrame | None], DataFrame]
 Outputs = dict[str, Callable[[DataFrame], DataFrame]]
 
+READINGS_PER_TASK = 1_000_000
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def close_groups(stream: DataFrame, run_dir: str, merge: Merge, outputs: Outputs,
                  delay_seconds: int, order: Sequence[str] = ("seq",), drop_repeats: bool = True,
@@ -58,8 +61,11 @@ def close_groups(stream: DataFrame, run_dir: str, merge: Merge, outputs: Outputs
         if drop_repeats and last is not None:
             rows = rows.where(number() > last)
         rows.persist()
+        partitions = spark.conf.get(PARTITIONS)
         try:
             *here, count = rows.agg(F.max(number()), F.max("ts"), F.count("*")).first()
+            # A longer batch is grouped by more tasks, so that the readings of a task don't grow.
+            spark.conf.set(PARTITIONS, str(max(int(partitions), -(-count // READINGS_PER_TASK))))
             marked = running_max_before(
                 rows, "ts", order, segment=F.floor(number() / F.lit(
                     width_for_rows(rows, number(), None, MAX_UNKEYED_ROWS))), dedupe=drop_repeats,
@@ -82,6 +88,7 @@ def close_groups(stream: DataFrame, run_dir: str, merge: Merge, outputs: Outputs
             spark.createDataFrame([(last, largest)], "last long, largest long").coalesce(1) \
                 .write.mode("overwrite").parquet(f"{run_dir}/progress/version={batch_id}")
         finally:
+            spark.conf.set(PARTITIONS, partitions)
             rows.unpersist()
 
     return stream_foreach_batch(stream, step, f"{run_dir}/checkpoint", available_now)
