@@ -159,6 +159,26 @@ def test_late_readings_and_repeats_in_later_batches_equal_table(spark, tmp_path)
         assert_same_rows(spark_rows(got, want.columns), spark_rows(want))
 
 
+def test_rows_are_summarised_once_for_results_and_state(spark, tmp_path):
+    from tidewater.streaming import carried_scans
+    landing, run, built, plans = tmp_path / "landing", str(tmp_path / "run"), [], []
+    spark.range(100).select(*[F.col("id").cast(f.dataType).alias(f.name) if f.name != "arrival_time"
+                              else F.timestamp_seconds("id").alias(f.name)
+                              for f in schemas.SENSOR_READINGS]).write.parquet(str(landing))
+
+    def scan(rows, state):
+        built.append(carried_scans.count_window_scan()(rows, state))
+        return built[-1]
+
+    def deliver(rows, batch_id):
+        plans.append(built[-1][1]._jdf.queryExecution().executedPlan().toString())
+
+    finish(carried_scans.continue_scan(stream_files(spark, str(landing), schemas.SENSOR_READINGS),
+                                       run, scan, ["id"], deliver=deliver))
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert not built[0][2].storageLevel.useMemory
+
+
 def test_carried_word_count_equals_table(spark, tmp_path):
     from tidewater.streaming import carried_scans
     lines = read_table(spark, data_dir("odd"), "text_lines")

@@ -31,7 +31,7 @@ from tidewater.operators.count_windows import count_window_state
 from tidewater.operators.ordered import keyed_scan_state
 from tidewater.sinks.files import path_exists, stream_foreach_batch
 
-Scan = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame]]
+Scan = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
 
 
 def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
@@ -44,7 +44,9 @@ def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[st
                   prepare: Callable[[DataFrame, int], DataFrame] | None = None,
                   standing: Callable[[DataFrame], DataFrame] = lambda rows: rows,
                   deliver: Callable[[DataFrame, int], None] | None = None):
-    """Run ``scan(rows, state_before) -> (rows_out, state_after)`` per micro-batch.
+    """Run ``scan(rows, state_before) -> (rows_out, state_after, summaries)`` per micro-batch.
+
+    ``summaries`` is what both results are built from; it is worked out once.
 
     With ``drop_repeats``, results equal one scan of all rows however the
     batches are cut.  Without it, rows are taken in the order they arrive.
@@ -58,21 +60,28 @@ def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[st
         spark = batch.sparkSession
         # A missing version is an error: totals must not start again from zero.
         state = spark.read.parquet(f"{run_dir}/state/version={batch_id - 1}") if batch_id else None
-        batch.persist()
+        held = []
         try:
-            rows = batch
             if drop_repeats:
-                batch.write.mode("overwrite").parquet(f"{run_dir}/rows/batch_id={batch_id}")
+                # Read back from where they are kept, the rows need no cache.
+                path = f"{run_dir}/rows/batch_id={batch_id}"
+                batch.write.mode("overwrite").parquet(path)
+                batch = spark.read.schema(batch.schema).parquet(path)
+            else:
+                held.append(batch.persist())
+            rows = batch
             if state is not None and drop_repeats:
                 rows, state = _resume(batch, batch_id, state)
-            rows_out, state_after = scan(rows, state)
+            rows_out, state_after, summaries = scan(rows, state)
+            held.append(summaries.persist())
             rows_out.write.mode("overwrite").parquet(f"{run_dir}/out/batch_id={batch_id}")
             state_after.write.mode("overwrite").parquet(f"{run_dir}/state/version={batch_id}")
             if deliver:
                 deliver(spark.read.schema(rows_out.schema).parquet(f"{run_dir}/out/batch_id={batch_id}"),
                         batch_id)
         finally:
-            batch.unpersist()
+            for frame in held:
+                frame.unpersist()
 
     def _resume(batch: DataFrame, batch_id: int, state: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows to scan and the state to scan them from."""
@@ -112,30 +121,30 @@ def rolling_sum_scan(keep_first_ts: bool) -> Scan:
     """Running ``vc`` sum per ``id`` with the first or the current ``ts``."""
     def scan(rows: DataFrame, state: DataFrame | None):
         firsts = ["ts"] if keep_first_ts else []
-        out, after = keyed_scan_state(rows.select("seq", "id", "ts", "vc"), ["id"],
+        out, after, summaries = keyed_scan_state(rows.select("seq", "id", "ts", "vc"), ["id"],
                                       sums=["vc"], firsts=firsts, initial=state)
         ts = F.col("ts_first") if keep_first_ts else F.col("ts")
-        return out.select("seq", "id", ts.alias("ts"), F.col("vc_run").alias("vc_total")), after
+        return out.select("seq", "id", ts.alias("ts"), F.col("vc_run").alias("vc_total")), after, summaries
     return scan
 
 
 def level_alert_scan(threshold: int = 10) -> Scan:
     """Readings whose level and previous level both exceed ``threshold``."""
     def scan(rows: DataFrame, state: DataFrame | None):
-        out, after = keyed_scan_state(rows.select("seq", "id", "ts", "vc"), ["id"],
+        out, after, summaries = keyed_scan_state(rows.select("seq", "id", "ts", "vc"), ["id"],
                                       prevs=["vc"], initial=state)
         hit = (F.col("vc") > threshold) & (F.col("vc_prev") > threshold)
         return out.filter(F.coalesce(hit, F.lit(False))).select(
-            "seq", "id", "vc", F.col("vc_prev").alias("prev_vc")), after
+            "seq", "id", "vc", F.col("vc_prev").alias("prev_vc")), after, summaries
     return scan
 
 
 def word_count_scan() -> Scan:
     """Running count per word in ``(line_id, pos)`` order; every token counts."""
     def scan(tokens: DataFrame, state: DataFrame | None):
-        out, after = keyed_scan_state(tokens.select("line_id", "pos", "word"), ["word"],
+        out, after, summaries = keyed_scan_state(tokens.select("line_id", "pos", "word"), ["word"],
                                       order=["line_id", "pos"], dedupe=False, initial=state)
-        return out.select("line_id", "pos", "word", F.col("rn").alias("cnt")), after
+        return out.select("line_id", "pos", "word", F.col("rn").alias("cnt")), after, summaries
     return scan
 
 
