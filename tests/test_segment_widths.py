@@ -62,3 +62,12 @@ def test_longer_tables_are_dealt_over_more_tasks(spark, monkeypatch):
     most = marked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert most <= 1_500
     assert marked.where("watermark_ts <=> seq - 4").count() == 9_999
+
+
+def test_rows_are_dealt_out_without_gathering_them_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "MAX_UNKEYED_ROWS", 10)
+    df = spark.range(10_000).select(F.col("id").alias("seq"), F.col("id").alias("ts"))
+    marked = lateness.with_watermark_before(df, 3)
+    limit = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    assert marked.select(F.spark_partition_id().alias("p")).distinct().count() <= limit
+    assert marked.where("watermark_ts <=> seq - 4").count() == 9_999
