@@ -28,7 +28,8 @@ MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 7, 8), (0, 2, 3, 6, 7, 9), (0, 1, 4, 6
 SHORT_MASKS = ((0, 1, 2, 4), (0, 3, 4, 5), (0, 1, 3, 6))
 SHORT_WORDS, EXACT_WORDS = 12, 5  # the longest items of each class
 BLOCK_WORDS = 2_000_000  # benchmark words held in a task at a time: tens of MB
-TABLE_BITS = 22
+TABLE_BITS = 22  # at most, of a table that rules out most seeds of texts
+PART_BYTES = 2 << 20  # of texts searched at a time; that takes many times their size
 PUNCTUATION = r"[^\p{L}\p{N}\s]+"
 
 
@@ -80,16 +81,18 @@ class SeedIndex:
             if not len(inside):
                 continue
             inside = inside[np.argsort(found[inside], kind="stable")]
-            table = np.zeros(1 << TABLE_BITS, bool)  # most texts' seeds end here
-            table[found[inside] >> np.uint64(64 - TABLE_BITS)] = True
-            self._masks.append((mask, found[inside], inside, table))
+            # Of 64 places or more for each seed, so that most texts' seeds end here.
+            bits = min(TABLE_BITS, len(inside).bit_length() + 6)
+            table = np.zeros(1 << bits, bool)
+            table[found[inside] >> np.uint64(64 - bits)] = True
+            self._masks.append((mask, found[inside], inside, table, np.uint64(64 - bits)))
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Rows ``(place in words, place in the items)`` with equal seeds."""
         rows = [np.empty((0, 2), np.int64)]
-        for mask, known, places, table in self._masks:
+        for mask, known, places, table, shift in self._masks:
             found = seeds(words, mask)
-            at = np.flatnonzero(table[found >> np.uint64(64 - TABLE_BITS)])
+            at = np.flatnonzero(table[found >> shift])
             first = np.searchsorted(known, found[at])
             count = np.searchsorted(known, found[at], "right") - first
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -166,7 +169,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         def find(batches):
             items, texts = shipped.value
             index = SeedIndex(items, pa.array(texts, pa.string()), min_words)
-            for batch in bounded(batches, text_col):
+            for batch in bounded(batches, text_col, PART_BYTES):
                 words, offsets = word_numbers(texts_of(batch, text_col))
                 found = list(index.matches(words, offsets, window, min_share))
                 rows, item, place, share = zip(*found, strict=True) if found else ((),) * 4

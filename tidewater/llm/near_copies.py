@@ -32,6 +32,7 @@ MIN_FREQUENT = 16
 BLOCK = 512  # sets; larger blocks are sent less often and take more memory
 BLOCK_SHINGLES = 8_000_000  # of all sets of a block, 8 bytes each
 SLOTS = 1 << 24
+PART_BYTES = 2 << 20  # of texts cut into words at a time; that takes many times their size
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -115,9 +116,10 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """
     def repeated(batches):
         for batch in bounded(batches, "text", 8 << 20):
-            sets = {s.tobytes(): s for s in shingle_sets(texts_of(batch, "text"), size)}
+            sets = {s.tobytes() for part in bounded([batch], "text", PART_BYTES)
+                    for s in shingle_sets(texts_of(part, "text"), size)}
             if sets:
-                shingles, counts = np.unique(np.concatenate(list(sets.values())),
+                shingles, counts = np.unique(np.frombuffer(b"".join(sets), np.uint64),
                                              return_counts=True)
                 yield pa.RecordBatch.from_pydict(
                     {"shingle": shingles[counts > 1].view(np.int64), "n": counts[counts > 1]})
@@ -243,7 +245,7 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     def describe(batches):
         # Copies met in the same task carry their prefix once.
         met: set[tuple[int, int]] = set()
-        for batch in bounded(batches, "text", 4 << 20):
+        for batch in bounded(batches, "text", PART_BYTES):
             rows = []
             for s in shingle_sets(texts_of(batch, "text"), size):
                 one, two = signature(s)
@@ -296,10 +298,11 @@ def near_copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col:
     filled = spark.sparkContext.broadcast(np.packbits(taken))
 
     def attach(batches):
-        marked = np.unpackbits(filled.value).astype(bool)
         for batch in batches:
-            chosen = batch.filter(pa.array(marked[batch["slot"].to_numpy()]))
-            for part in bounded([chosen], "text"):
+            slots = batch["slot"].to_numpy()
+            marked = filled.value[slots >> 3] >> (7 - (slots & 7)) & 1
+            chosen = batch.filter(pa.array(marked.astype(bool)))
+            for part in bounded([chosen], "text", PART_BYTES):
                 sets = shingle_sets(texts_of(part, "text"), size)
                 one, two = zip(*map(signature, sets), strict=True)
                 yield pa.RecordBatch.from_arrays(
