@@ -94,6 +94,31 @@ def test_window_process_emits_any_number_of_rows(spark):
     assert sorted(r.seq for r in out.collect()) == [2, 3]
 
 
+def test_sliding_contents_hold_every_reading_once_per_window(spark):
+    # Sensor names and times made up for the test: null, repeated, before 1970, and at window edges.
+    rows = [(1, "a", 1, 5, -13.0), (2, None, 2, None, 0.0), (2, None, 2, None, 0.0), (3, "a", None, 7, 9.999999),
+            (4, "A ", 4, 1, 10.0), (5, "a", 5, 2, None), (6, "a", 6, 3, 12.0), (7, "", 7, 4, 61.5)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc int, at double") \
+        .withColumn("at", F.col("at").cast("timestamp"))
+    for kind in ("timestamp", "timestamp_ntz"):
+        times = df.withColumn("at", F.col("at").cast(kind))
+        for size, slide in (("10 seconds", "5 seconds"), ("7 seconds", "3 seconds"), ("4 seconds", "4 seconds")):
+            want = times.distinct().groupBy("id", F.window("at", size, slide).alias("w")).agg(
+                F.count("*").alias("cnt"), F.sort_array(F.collect_list(F.struct("seq", "ts", "vc"))).alias("items")) \
+                .select("id", "w.start", "w.end", "cnt", "items")
+            got = windows.window_contents(times, "at", size, slide)
+            assert [t for _, t in got.dtypes] == [t for _, t in want.dtypes]
+            assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_sliding_contents_group_readings_before_repeating_them(spark):
+    df = spark.range(4_000).selectExpr("id as seq", "'a' as id", "id as ts", "1 as vc",
+                                       "timestamp_seconds(id) as at")
+    got = windows.window_contents(df, "at", "10 seconds", "5 seconds")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange") == 1
+
+
 def test_kafka_records_round_trip_and_retries(spark):
     # Lines and broker records made up for the test.
     lines = spark.createDataFrame([(1, "s1,1,2"), (2, ""), (3, None)], "line_id long, value string")

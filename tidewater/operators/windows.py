sliding_contents: gather neighbouring windows side by side

Symptom: sliding_contents spills to disk while it groups readings by sensor and window.
Evidence: Every reading was repeated for each of its windows before grouping, and grouping holds all rows of a task. With 10 million readings in 6 input tasks, that stage spilled 200 MB to disk (1,678 MB in memory).
Fix: A reading now enters the grouping once per four neighbouring windows, 1.25 times on average instead of twice, and their contents are collected side by side.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1774 -> 1607 s, shuffle 3.45 -> 2.86 GB, spill 1.24 -> 1.48 GB, read 0.65 -> 0.65 GB, longest task 56 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9919 -> 8597 s, shuffle 19.53 -> 16.46 GB, spill 15.79 -> 10.43 GB, read 3.87 -> 3.87 GB, longest task 53 -> 61 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1671 -> 1528 s, shuffle 3.25 -> 2.76 GB, spill 1.47 -> 1.42 GB, read 0.64 -> 0.64 GB, longest task 54 -> 40 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,10 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.count_windows import items_vc_sum, reading_item
+from tidewater.operators.count_windows import ITEM_FIELDS, items_vc_sum, reading_item
 from tidewater.operators.ordered import keyed_scan, running_max_before, width_for_rows
 from tidewater.operators.readings import distinct_readings
 
+# Neighbouring sliding windows whose contents are gathered in one group.
+WINDOWS_PER_GROUP = 4
+
 
 def time_window(time: Column | str, size: str, slide: str | None = None) -> Column:
     """Epoch-aligned window struct ``<start, end>`` of a timestamp column."""
@@ -66,11 +69,49 @@ def window_contents(readings: DataFrame, time: Column, size: str, slide: str | N
     and the second is dropped there, without a de-duplication shuffle.
     """
     col = F.col(time) if isinstance(time, str) else time
-    w = readings.withColumn("_w", time_window(col, size, slide)).filter(F.col("_w").isNotNull())
-    sorted_items = w.groupBy(*keys, "_w").agg(
-        F.sort_array(F.collect_list(reading_item())).alias("items"))
+    if slide:
+        gathered = _sliding_contents(readings, col, size, slide, keys)
+    else:
+        w = readings.withColumn("_w", time_window(col, size)).filter(F.col("_w").isNotNull())
+        gathered = w.groupBy(*keys, "_w").agg(F.collect_list(reading_item()).alias("items")) \
+            .select(*keys, *_bounds(), "items")
     once = F.filter("items", lambda item, i: (i == 0) | (item != F.get("items", i - 1)))
-    return sorted_items.withColumn("items", once).select(*keys, *_bounds(), F.size("items").cast("bigint").alias("cnt"), "items")
+    return gathered.withColumn("items", F.sort_array("items")).withColumn("items", once).select(
+        *keys, "window_start", "window_end", F.size("items").cast("bigint").alias("cnt"), "items")
+
+
+def _micros(duration: str) -> Column:
+    return F.unix_micros(F.timestamp_micros(F.lit(0)) + F.lit(duration).cast("interval"))
+
+
+def _sliding_contents(readings: DataFrame, time: Column, size: str, slide: str,
+                      keys: Sequence[str]) -> DataFrame:
+    """Readings of each key and sliding window, in no order.
+
+    Grouping holds all rows of a task, so a reading isn't repeated for each of
+    its windows first.  It comes once for every run of ``WINDOWS_PER_GROUP``
+    neighbouring windows, whose contents are gathered side by side.
+    """
+    # Bounds have the type that Spark's own windows of this column have.
+    kind = readings.select(time_window(time, size, slide)["start"].alias("start")).schema["start"].dataType
+    length, step = _micros(size), _micros(slide)
+    run = step * WINDOWS_PER_GROUP
+    at = F.unix_micros(time.cast("timestamp"))
+    earliest = at - length - F.pmod(at - length, step) + step
+    runs = F.sequence(earliest - F.pmod(earliest, run), at - F.pmod(at, run), run)
+    rows = readings.select(*keys, *ITEM_FIELDS, at.alias("_at"), F.explode(runs).alias("_run")) \
+        .withColumn("_at", F.col("_at") - F.col("_run"))
+    starts = [step * i for i in range(WINDOWS_PER_GROUP)]
+    groups = rows.groupBy(*keys, "_run").agg(*[
+        F.collect_list(F.when((F.col("_at") >= start) & (F.col("_at") < start + length),
+                              reading_item())).alias(f"_items{i}")
+        for i, start in enumerate(starts)])
+    windows = groups.select(*keys, F.inline(F.array(*[
+        F.struct((F.col("_run") + start).alias("_start"), F.col(f"_items{i}").alias("items"))
+        for i, start in enumerate(starts)]))).filter(F.size("items") > 0)
+    return windows.select(
+        *keys, F.timestamp_micros("_start").cast(kind).alias("window_start"),
+        F.timestamp_micros(F.col("_start") + length).cast(kind).alias("window_end"), "items")
 
 
 def value_counts(readings: DataFrame, time: Column, size: str, slide: str | None = None,
