@@ -179,6 +179,27 @@ def test_rows_are_summarised_once_for_results_and_state(spark, tmp_path):
     assert not built[0][2].storageLevel.useMemory
 
 
+def test_rows_of_a_batch_are_dealt_out_once(spark, tmp_path):
+    from tidewater.streaming import carried_scans
+    landing, built, plans = tmp_path / "landing", [], []
+    spark.range(100).select("id", F.col("id").alias("seq")).selectExpr(
+        "seq", "cast(id % 3 as string) id", "seq ts", "1 vc").write.parquet(str(landing))
+
+    def scan(rows, state):
+        built.append(carried_scans.count_window_scan()(rows, state))
+        return built[-1]
+
+    def deliver(rows, batch_id):
+        plans.append(built[-1][0]._jdf.queryExecution().executedPlan().toString())
+
+    finish(carried_scans.continue_scan(
+        stream_files(spark, str(landing), "seq long, id string, ts long, vc int"),
+        str(tmp_path / "run"), scan, ["id"], deliver=deliver))
+    # Results are built from the dealt-out rows and the summaries, both held ready.
+    assert len(plans) == 1 and plans[0].count("InMemoryTableScan") >= 2
+    assert not built[0][3].storageLevel.useDisk
+
+
 def test_carried_word_count_equals_table(spark, tmp_path):
     from tidewater.streaming import carried_scans
     lines = read_table(spark, data_dir("odd"), "text_lines")

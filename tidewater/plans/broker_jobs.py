@@ -104,7 +104,7 @@ def level_alarm_scan(threshold: int = 10) -> carried_scans.Scan:
     """
     def scan(rows: DataFrame, state: DataFrame | None):
         micros = F.unix_micros("at.timestamp")
-        last, after, summaries = keyed_last_rows_state(
+        last, after, *shared = keyed_last_rows_state(
             rows, ["id"], F.col("vc"), size=3, order=["at"],
             segment=F.floor(micros / F.lit(width_for_rows(rows, micros))), initial=state)
 
@@ -114,7 +114,7 @@ def level_alarm_scan(threshold: int = 10) -> carried_scans.Scan:
         event = (F.when(high(0) & high(1) & ~high(2), "raised")
                  .when(~high(0) & high(1) & high(2), "cleared"))
         return last.withColumn("event", event).where(F.col("event").isNotNull()).select(
-            "at.partition", "at.offset", "id", "event", "ts", "vc"), after, summaries
+            "at.partition", "at.offset", "id", "event", "ts", "vc"), after, *shared
     return scan
 
 

@@ -26,12 +26,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tidewater.operators.count_windows import count_window_state
 from tidewater.operators.ordered import keyed_scan_state
 from tidewater.sinks.files import path_exists, stream_foreach_batch
 
-Scan = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, DataFrame, DataFrame]]
+Scan = Callable[[DataFrame, DataFrame | None], tuple[DataFrame, ...]]
 
 
 def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
@@ -47,6 +48,8 @@ def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[st
     """Run ``scan(rows, state_before) -> (rows_out, state_after, summaries)`` per micro-batch.
 
     ``summaries`` is what both results are built from; it is worked out once.
+    A scan may also return the rows as it deals them out.  They are then dealt
+    out once for results and summaries, and kept on disk until the batch is done.
 
     With ``drop_repeats``, results equal one scan of all rows however the
     batches are cut.  Without it, rows are taken in the order they arrive.
@@ -72,10 +75,12 @@ def continue_scan(stream: DataFrame, run_dir: str, scan: Scan, keys: Sequence[st
             rows = batch
             if state is not None and drop_repeats:
                 rows, state = _resume(batch, batch_id, state)
-            rows_out, state_after, summaries = scan(rows, state)
+            rows_out, state_after, summaries, *dealt = scan(rows, state)
+            held += [frame.persist(StorageLevel.DISK_ONLY) for frame in dealt]
             held.append(summaries.persist())
-            rows_out.write.mode("overwrite").parquet(f"{run_dir}/out/batch_id={batch_id}")
+            # The state first: it works the summaries out, and the results then find them ready.
             state_after.write.mode("overwrite").parquet(f"{run_dir}/state/version={batch_id}")
+            rows_out.write.mode("overwrite").parquet(f"{run_dir}/out/batch_id={batch_id}")
             if deliver:
                 deliver(spark.read.schema(rows_out.schema).parquet(f"{run_dir}/out/batch_id={batch_id}"),
                         batch_id)
