@@ -85,6 +85,27 @@ def test_sessions_equal_going_through_all_readings(spark, tmp_path, cuts):
     assert sessions_of(spark, tmp_path, rows, cuts) == plain_sessions(rows)
 
 
+def test_session_readings_are_grouped_where_they_lie(spark, tmp_path, monkeypatch):
+    # Short segments, so that readings of one second fall into several.
+    monkeypatch.setattr(closing_groups, "width_for_rows", lambda *args: 7)
+    merge_sessions, plans = closing_groups.merge_sessions, []
+
+    def watched(gap):
+        def merge(rows, still_open):
+            out = merge_sessions(gap)(rows, still_open)
+            plans.append(out._jdf.queryExecution().executedPlan().toString())
+            return out
+        return merge
+
+    monkeypatch.setattr(closing_groups, "merge_sessions", watched)
+    # Made-up readings: five in each second, some late, without a sensor or sent twice.
+    rows = [(i, [None, "a", "a", "b"][i % 4], i // 5 - (9 if i % 11 == 0 else 0), i) for i in range(300)]
+    rows = sorted(rows + rows[::40], key=lambda row: row[0])
+    assert sessions_of(spark, tmp_path, rows, 2) == plain_sessions(rows)
+    exchanges = [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("watermark_ts" in line for line in exchanges)
+
+
 def test_a_longer_batch_is_grouped_by_more_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(closing_groups, "READINGS_PER_TASK", 20)
     unite, used = closing_groups.merge_sessions(5), []

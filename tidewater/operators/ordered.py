@@ -140,6 +140,7 @@ class Segmented:
         payload = [c for c in df.columns if c not in kcols]
         df = df.select(*kcols, F.coalesce(seg.cast("long"), F.lit(-(1 << 62))).alias("_seg"),
                        *order, F.struct(*payload).alias("_row"))
+        self.source = df
         if partitions:
             df = df.repartition(partitions, *self.part)
         if dedupe:
@@ -395,18 +396,24 @@ def _keyed_last_rows(df, keys, item, size, order, every, segment, width, dedupe,
 def running_max_before(df: DataFrame, value: str, order: Sequence[str] = ("seq",),
                        keys: Sequence[str] = (), segment: Column | None = None,
                        width: int | None = DEFAULT_SEGMENT_WIDTH, dedupe: bool = True,
-                       out: str | None = None, partitions: int | None = None) -> DataFrame:
+                       out: str | None = None, partitions: int | None = None,
+                       cached: bool = False, keep_segment: str | None = None) -> DataFrame:
     """Add the largest ``value`` among strictly earlier rows (null for none).
 
     With no ``keys`` this is a global running maximum over the whole table,
     still computed segment by segment so no task sees more than a few segments.
-    ``partitions`` says over how many the segments are dealt.
+    ``partitions`` says over how many the segments are dealt.  Spark doesn't
+    share an exchange of ``cached`` rows, so that their segments' maxima, which
+    copies don't change, are taken from the cache instead of dealt-out rows.
+    ``keep_segment`` names a column for the segment: the rows of one lie in one
+    partition, so grouping by it needs no shuffle.
     """
     out = out or f"{value}_max_before"
     s = Segmented(df, keys, order, segment, dedupe, width, partitions)
     local = s.rows.select(
         "*", F.max(value).over(s.w.rowsBetween(_UNB, -1)).alias("_lmax"))
-    seg = local.groupBy(*s.part).agg(F.max(value).alias("_smax"))
+    seg = (s.source.groupBy(*s.part).agg(F.max(f"_row.{value}").alias("_smax")) if cached
+           else local.groupBy(*s.part).agg(F.max(value).alias("_smax")))
     carry = seg.select(*s.part, F.max("_smax").over(s.ws.rowsBetween(_UNB, -1)).alias("_omax"))
     res = s.join_carry(local, carry).withColumn(out, F.greatest("_omax", "_lmax"))
-    return s.drop_internal(res)
+    return s.drop_internal(res.withColumn(keep_segment, F.col("_seg")) if keep_segment else res)

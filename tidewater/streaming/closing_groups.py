@@ -25,7 +25,7 @@ from tidewater.operators.ordered import (MAX_UNKEYED_ROWS, partitions_for_rows,
 from tidewater.operators.readings import event_time
 from tidewater.sinks.files import stream_foreach_batch
 
-# (readings with watermark_ts, groups still open or None) -> groups with end_ts
+# (readings with watermark_ts and segment, groups still open or None) -> groups with end_ts
 Merge = Callable[[DataFrame, DataFrame | None], DataFrame]
 Outputs = dict[str, Callable[[DataFrame], DataFrame]]
 
@@ -69,7 +69,8 @@ def close_groups(stream: DataFrame, run_dir: str, merge: Merge, outputs: Outputs
             marked = running_max_before(
                 rows, "ts", order, segment=F.floor(number() / F.lit(
                     width_for_rows(rows, number(), None, MAX_UNKEYED_ROWS))), dedupe=drop_repeats,
-                out="before", partitions=partitions_for_rows(rows, count))
+                out="before", partitions=partitions_for_rows(rows, count), cached=True,
+                keep_segment="segment")
             marked = marked.withColumn("watermark_ts", F.greatest(
                 "before", F.lit(largest).cast("long")) - delay_seconds).drop("before")
             last, largest = (max((x for x in pair if x is not None), default=None)
@@ -194,12 +195,13 @@ def merge_sessions(gap_seconds: int) -> Merge:
 
     At one watermark, readings that aren't late themselves form the same
     sessions in any order.  So those of equal id, time and watermark travel as
-    one row, and a busy sensor has a bounded number of rows per second.  Late
-    readings keep their place, as an open session may or may not reach them.
+    one row, and a busy sensor has few rows per second.  They follow each other
+    closely, so they are grouped within their segment, where they already are.
+    Late readings keep their place, as an open session may or may not reach them.
     """
     def merge(readings: DataFrame, still_open: DataFrame | None) -> DataFrame:
         late = F.coalesce(F.col("ts") + gap_seconds <= F.col("watermark_ts"), F.lit(False))
-        rows = (readings.groupBy("id", "ts", "watermark_ts", F.when(late, F.col("seq")).alias("own"))
+        rows = (readings.groupBy("segment", "id", "ts", "watermark_ts", F.when(late, F.col("seq")).alias("own"))
                 .agg(F.min("seq").alias("at"), F.count("*").alias("cnt"),
                      F.sum(F.col("vc").cast("long")).alias("vc_sum"))
                 .select("id", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), "cnt",
